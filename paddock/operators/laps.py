@@ -219,3 +219,103 @@ def read_documents(texts: DataFrame) -> DataFrame:
     return parsed.select("series_id", "circuit_id", F.col("d.season").alias("season"),
                          F.col("d.round").alias("round"), "d.raceName", "d.circuit", "d.date",
                          "d.time", "d.totalLaps", "d.Laps")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries return.
+_INT = "TRY_CAST(nullif(regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS {t})"
+
+
+def _laps_sql_base() -> str:
+    from paddock.operators.responses import CURRENT_SQL
+    total = _INT.format(c="json_extract_string(body, '$.MRData.total')", t="BIGINT")
+    off = _INT.format(c="json_extract_string(body, '$.MRData.offset')", t="BIGINT")
+    lim = _INT.format(c="json_extract_string(body, '$.MRData.limit')", t="BIGINT")
+    return """
+cur AS (
+  SELECT *,
+    CASE WHEN json_extract_string(body, '$.MRData.total') IS NULL THEN 0 ELSE """ + total + """ END AS total,
+    CASE WHEN json_extract_string(body, '$.MRData.offset') IS NULL THEN page_offset ELSE """ + off + """ END AS echo_offset,
+    CASE WHEN json_extract_string(body, '$.MRData.limit') IS NULL THEN 100 ELSE """ + lim + """ END AS echo_limit
+  FROM (""" + CURRENT_SQL + """) WHERE rn = 1),
+first AS (
+  SELECT dataset, series_id, season, circuit_id, round, echo_offset, echo_limit, total,
+         CASE WHEN total <= echo_offset THEN 1
+              ELSE CAST(ceil((total - echo_offset) / echo_limit) AS BIGINT) END AS n
+  FROM cur WHERE page_offset = 0 AND total >= 0 AND echo_offset >= 0 AND echo_limit > 0),
+plan AS (
+  SELECT dataset, series_id, season, circuit_id, round, echo_offset + k * echo_limit AS page_offset
+  FROM first, LATERAL (SELECT unnest(range(n)) AS k)),
+planned AS (
+  SELECT c.* FROM cur c JOIN plan p ON c.dataset = p.dataset AND c.series_id = p.series_id
+    AND c.season = p.season AND c.circuit_id IS NOT DISTINCT FROM p.circuit_id
+    AND c.round IS NOT DISTINCT FROM p.round AND c.page_offset = p.page_offset),
+frag AS (
+  SELECT series_id, season, circuit_id, round, json_extract_string(x, '$.number') AS number
+  FROM (SELECT *, unnest(CAST(json_extract(body, '$.MRData.RaceTable.Races[0].Laps') AS JSON[])) AS x
+        FROM planned WHERE dataset = 'laps')),
+nums AS (
+  SELECT series_id, season, circuit_id, round, """ + _INT.format(c="number", t="INT") + """ AS lap_number
+  FROM frag WHERE number IS NOT NULL),
+bad AS (SELECT DISTINCT series_id, season, circuit_id, round FROM nums WHERE lap_number IS NULL),
+res AS (
+  SELECT series_id, season, circuit_id, round, json_extract_string(x, '$.laps') AS laps
+  FROM (SELECT *, unnest(CAST(json_extract(body, '$.MRData.RaceTable.Races[0].Results') AS JSON[])) AS x
+        FROM planned WHERE dataset = 'results')),
+expected AS (
+  SELECT series_id, season, circuit_id, round, max(""" + _INT.format(c="laps", t="INT") + """) AS total
+  FROM res GROUP BY ALL
+  HAVING count(laps) > 0 AND count(*) FILTER (WHERE laps IS NOT NULL AND """ + _INT.format(c="laps", t="INT") + """ IS NULL) = 0),
+requests AS (SELECT DISTINCT series_id, season, circuit_id, round FROM api_pages WHERE dataset = 'laps'),
+judged AS (
+  SELECT r.*, e.total FROM requests r JOIN expected e ON r.series_id = e.series_id
+    AND r.season = e.season AND r.circuit_id IS NOT DISTINCT FROM e.circuit_id
+    AND r.round IS NOT DISTINCT FROM e.round
+  WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.series_id = r.series_id AND b.season = r.season
+                    AND b.circuit_id IS NOT DISTINCT FROM r.circuit_id
+                    AND b.round IS NOT DISTINCT FROM r.round)),
+seen AS (SELECT DISTINCT * FROM nums WHERE lap_number IS NOT NULL)
+"""
+
+
+def lap_completeness_sql() -> str:
+    return "WITH " + _laps_sql_base() + """,
+tally AS (
+  SELECT j.series_id, j.season, j.circuit_id, j.round, j.total, count(s.lap_number) AS n_found,
+         count(CASE WHEN s.lap_number BETWEEN 1 AND j.total THEN 1 END) AS n_in
+  FROM judged j LEFT JOIN seen s ON j.series_id = s.series_id AND j.season = s.season
+    AND j.circuit_id IS NOT DISTINCT FROM s.circuit_id AND j.round IS NOT DISTINCT FROM s.round
+  GROUP BY ALL)
+SELECT series_id, season, circuit_id, round, total, n_found::INT AS n_found,
+       greatest(total - n_in, 0)::INT AS n_missing,
+       CASE WHEN total - n_in > 0 THEN 'missing' WHEN n_found <> total THEN 'count_mismatch'
+            ELSE 'complete' END AS status
+FROM tally
+"""
+
+
+def missing_laps_sql() -> str:
+    return "WITH " + _laps_sql_base() + """
+SELECT j.series_id, j.season, j.circuit_id, j.round, n::INT AS lap_number
+FROM judged j, LATERAL (SELECT unnest(range(1, j.total + 1)) AS n)
+WHERE j.total >= 1 AND NOT EXISTS (
+  SELECT 1 FROM seen s WHERE s.series_id = j.series_id AND s.season = j.season
+  AND s.circuit_id IS NOT DISTINCT FROM j.circuit_id AND s.round IS NOT DISTINCT FROM j.round
+  AND s.lap_number = n)
+"""
+
+
+def expected_laps_sql() -> str:
+    return "WITH " + _laps_sql_base().replace(
+        "  HAVING count(laps) > 0 AND count(*) FILTER (WHERE laps IS NOT NULL AND "
+        + _INT.format(c="laps", t="INT") + " IS NULL) = 0),", "  ),") + """
+SELECT series_id, season, circuit_id, round,
+  CASE WHEN count(*) FILTER (WHERE laps IS NOT NULL AND """ + _INT.format(c="laps", t="INT") + """ IS NULL) > 0 THEN NULL
+       WHEN count(laps) = 0 THEN NULL ELSE max(""" + _INT.format(c="laps", t="INT") + """) END AS total,
+  CASE WHEN count(*) FILTER (WHERE laps IS NOT NULL AND """ + _INT.format(c="laps", t="INT") + """ IS NULL) > 0 THEN 'bad_laps'
+       WHEN count(laps) = 0 THEN 'no_laps' ELSE 'ok' END AS status
+FROM res GROUP BY ALL
+"""
+
+
+def page_plan_sql() -> str:
+    return "WITH " + _laps_sql_base() + " SELECT * FROM plan"

@@ -225,3 +225,83 @@ def first_race(classified: DataFrame) -> DataFrame:
         F.when(has, r0["Circuit"]["circuitId"]).alias("circuit_id"),
         F.when(has, r0["date"]).alias("race_date"),
         F.when(has, r0["time"]).alias("race_time"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries return.
+CLASSIFIED_SQL = """
+SELECT *,
+  CASE WHEN status = 429 THEN 'rate_limited'
+       WHEN status IS NULL THEN 'timeout'
+       WHEN status <> 200 THEN 'http_error'
+       WHEN body IS NULL OR NOT coalesce(json_valid(body), false) THEN 'bad_body'
+       WHEN json_type(body::JSON) <> 'OBJECT' THEN 'bad_body'
+       WHEN coalesce(json_type(body::JSON, '$.MRData.RaceTable.Races'), '') <> 'ARRAY' THEN 'no_envelope'
+       WHEN dataset = 'laps' AND json_array_length(body::JSON, '$.MRData.RaceTable.Races') = 0 THEN 'no_race'
+       ELSE 'ok' END AS outcome
+FROM api_pages
+"""
+
+CLASSIFY_RESPONSES_SQL = "SELECT page_id, dataset, outcome FROM (" + CLASSIFIED_SQL + ")"
+
+RUN_TOTALS_SQL = """
+SELECT run_id, count(*) AS requests,
+  count(*) FILTER (WHERE outcome = 'ok') AS ok,
+  count(*) FILTER (WHERE outcome = 'rate_limited') AS rate_limited,
+  count(*) FILTER (WHERE outcome = 'http_error') AS http_error,
+  count(*) FILTER (WHERE outcome = 'timeout') AS timeout,
+  count(*) FILTER (WHERE outcome = 'bad_body') AS bad_body,
+  count(*) FILTER (WHERE outcome = 'no_envelope') AS no_envelope,
+  count(*) FILTER (WHERE outcome = 'no_race') AS no_race,
+  coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes,
+  min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM (""" + CLASSIFIED_SQL + """) GROUP BY run_id
+"""
+
+CURRENT_SQL = """
+SELECT *, count(*) OVER w AS copies,
+       (min(body) OVER w) = (max(body) OVER w) AS same_body,
+       min(fetched_at) OVER w AS first_fetched, max(fetched_at) OVER w AS last_fetched,
+       row_number() OVER (PARTITION BY dataset, series_id, season, circuit_id, round, page_offset
+                          ORDER BY fetched_at DESC, page_id DESC) AS rn
+FROM (""" + CLASSIFIED_SQL + """) WHERE outcome = 'ok'
+WINDOW w AS (PARTITION BY dataset, series_id, season, circuit_id, round, page_offset)
+"""
+
+COMBINE_PAGES_SQL = """
+SELECT dataset, series_id, season, circuit_id, round, page_offset, page_id, copies, same_body
+FROM (""" + CURRENT_SQL + """) WHERE rn = 1
+"""
+
+REPEATED_PAGE_FETCHES_SQL = """
+SELECT dataset, series_id, season, circuit_id, round, page_offset, copies, same_body,
+       first_fetched, last_fetched
+FROM (""" + CURRENT_SQL + """) WHERE rn = 1 AND copies > 1
+"""
+
+REFETCH_REQUESTS_SQL = """
+SELECT dataset, series_id, season, circuit_id, round, page_offset, count(*) AS attempts,
+       arg_max_null(outcome, (fetched_at, page_id)) AS last_outcome,
+       arg_max_null(status, (fetched_at, page_id)) AS last_status,
+       arg_max_null(error, (fetched_at, page_id)) AS last_error
+FROM (""" + CLASSIFIED_SQL + """)
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE outcome = 'ok') = 0
+"""
+
+PAGE_META_SQL = """
+WITH raw AS (
+  SELECT page_id, page_offset,
+         json_extract_string(body, '$.MRData.total') AS t,
+         json_extract_string(body, '$.MRData.offset') AS o,
+         json_extract_string(body, '$.MRData.limit') AS l
+  FROM (""" + CLASSIFIED_SQL + """) WHERE outcome = 'ok'),
+v AS (
+  SELECT page_id,
+    CASE WHEN t IS NULL THEN 0 ELSE TRY_CAST(nullif(regexp_extract(t, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) END AS total,
+    CASE WHEN o IS NULL THEN page_offset ELSE TRY_CAST(nullif(regexp_extract(o, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) END AS echo_offset,
+    CASE WHEN l IS NULL THEN 100 ELSE TRY_CAST(nullif(regexp_extract(l, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) END AS echo_limit
+  FROM raw)
+SELECT page_id, total, echo_offset, echo_limit,
+       coalesce(total >= 0 AND echo_offset >= 0 AND echo_limit > 0, false) AS valid
+FROM v
+"""

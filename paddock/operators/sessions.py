@@ -160,3 +160,101 @@ def tyre_preview(normalised: DataFrame, n: int = 10) -> DataFrame:
     ranked = normalised.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     rest = [c for c in normalised.columns if c not in ("session_id", "seq")]
     return ranked.select("session_id", F.col("rank").cast("int").alias("rank"), "seq", *rest)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries return.
+def _text_sql(col: str, sep: str) -> str:
+    base = f"strftime({col}, '%Y-%m-%d{sep}%H:%M:%S')"
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN strftime({col}, '%f') = '000000' THEN {base} "
+            f"ELSE {base} || '.' || strftime({col}, '%f') END")
+
+
+EVENT_DATE_TEXT_SQL = ("SELECT DISTINCT session_id, " + _text_sql("event_date", " ")
+                       + " AS event_date FROM session_meta")
+
+SESSION_HEADER_SQL = """
+SELECT DISTINCT session_id, series_id, season, round, circuit_id, session, grand_prix, circuit,
+       session_name, event_name, location, """ + _text_sql("event_date", " ") + """ AS event_date
+FROM session_meta
+"""
+
+SESSION_LOCATION_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT m.session_id, m.circuit_id, m.location, c.locality, m.event_name, m.grand_prix,
+         m.location IS NOT DISTINCT FROM c.locality AS location_ok,
+         m.event_name IS NOT DISTINCT FROM m.grand_prix AS event_ok
+  FROM (SELECT DISTINCT * FROM session_meta) m LEFT JOIN circuits c USING (circuit_id))
+WHERE NOT location_ok OR NOT event_ok
+"""
+
+NAN_TO_NULL_SQL = """
+SELECT session_id, seq,
+       CASE WHEN isnan(air_temp) THEN NULL ELSE air_temp END AS air_temp,
+       CASE WHEN isnan(track_temp) THEN NULL ELSE track_temp END AS track_temp
+FROM weather_samples
+"""
+
+TOTAL_SECONDS_SQL = """
+SELECT session_id, seq, session_time_us / 1000000.0::DOUBLE AS session_time_s FROM weather_samples
+"""
+
+ISO_TEXT_SQL = ("SELECT session_id, seq, " + _text_sql("sampled_at", "T")
+                + " AS sampled_at FROM weather_samples")
+
+
+def _nan(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS {col}"
+
+
+NORMALISED_WEATHER_SQL = """
+SELECT session_id, seq, session_time_us / 1000000.0::DOUBLE AS session_time_s,
+       """ + _text_sql("sampled_at", "T") + """ AS sampled_at,
+       """ + ", ".join(_nan(c) for c in ("air_temp", "track_temp", "humidity", "pressure")) + """,
+       rainfall, wind_direction, """ + _nan("wind_speed") + """, note
+FROM weather_samples
+"""
+
+EMPTY_WEATHER_SESSIONS_SQL = """
+SELECT DISTINCT session_id, series_id, season, round, circuit_id, session FROM session_meta m
+WHERE NOT EXISTS (SELECT 1 FROM weather_samples w WHERE w.session_id = m.session_id)
+"""
+
+SELECT_AVAILABLE_SQL = """
+SELECT session_id, seq, Driver, DriverNumber, LapNumber, Stint, Compound, TyreLife, FreshTyre
+FROM session_laps
+"""
+
+# DuckDB's scan may keep NaN rows under an isnan() filter, so NaN is tested as text.
+DROP_UNNUMBERED_SQL = ("SELECT * FROM (" + SELECT_AVAILABLE_SQL
+                       + ") WHERE LapNumber IS NOT NULL AND lower(LapNumber::VARCHAR) NOT LIKE '%nan'")
+
+NORMALISED_TYRE_LAPS_SQL = """
+SELECT session_id, seq, Driver, DriverNumber, LapNumber, """ + _nan("Stint") + """, Compound,
+       """ + _nan("TyreLife") + """, FreshTyre
+FROM (""" + DROP_UNNUMBERED_SQL + ")"
+
+TYRE_COMPOUNDS_SQL = """
+WITH n AS (""" + NORMALISED_TYRE_LAPS_SQL + """),
+agg AS (SELECT session_id, list_sort(list_distinct(list(Compound) FILTER (WHERE Compound IS NOT NULL))) AS compounds,
+               count(*)::INT AS lap_records FROM n GROUP BY session_id)
+SELECT s.session_id, coalesce(a.compounds, []::VARCHAR[]) AS compounds,
+       coalesce(a.lap_records, 0)::INT AS lap_records
+FROM (SELECT DISTINCT session_id FROM session_meta) s LEFT JOIN agg a USING (session_id)
+"""
+
+TYRE_ROW_COUNTS_SQL = """
+WITH agg AS (SELECT session_id, count(*) AS rows_in,
+                    count(*) FILTER (WHERE LapNumber IS NOT NULL AND NOT isnan(LapNumber)) AS rows_kept
+             FROM session_laps GROUP BY session_id)
+SELECT s.session_id, coalesce(rows_in, 0)::BIGINT AS rows_in, coalesce(rows_kept, 0)::BIGINT AS rows_kept,
+       (coalesce(rows_in, 0) - coalesce(rows_kept, 0))::BIGINT AS rows_dropped
+FROM (SELECT DISTINCT session_id FROM session_meta) s LEFT JOIN agg USING (session_id)
+"""
+
+TYRE_PREVIEW_SQL = """
+SELECT session_id, rank::INT AS rank, seq, Driver, DriverNumber, LapNumber, Stint, Compound,
+       TyreLife, FreshTyre
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY seq) AS rank
+      FROM (""" + NORMALISED_TYRE_LAPS_SQL + """))
+WHERE rank <= 10
+"""

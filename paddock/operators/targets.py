@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import WORK_KEY
+from paddock.sources.lake import PUBLISHED_KEYS_SQL
 
 INSERT_ONLY = ("laps", "tyres")
 
@@ -27,3 +28,20 @@ def pending_keys(keys: DataFrame, published: DataFrame) -> DataFrame:
         "dataset", "series_id", "season", "circuit_id").distinct()
     return keys.where(F.col("dataset").isin(*INSERT_ONLY)).join(
         pub, ["dataset", "series_id", "season", "circuit_id"], "left_anti").select(*WORK_KEY)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries return.
+WORK_KEYS_SQL = """
+SELECT DISTINCT t.dataset, t.series_id, s.season, t.circuit_id, t.session
+FROM ingest_targets t, LATERAL (SELECT unnest(range(t.first_season, t.last_season + 1)) AS season) s
+WHERE t.enabled AND t.last_season >= t.first_season
+"""
+
+PENDING_KEYS_SQL = """
+WITH wk AS (""" + WORK_KEYS_SQL + """),
+pub AS (""" + PUBLISHED_KEYS_SQL + """)
+SELECT w.* FROM wk w
+WHERE w.dataset IN ('laps', 'tyres')
+  AND NOT EXISTS (SELECT 1 FROM pub p WHERE p.dataset = w.dataset AND p.series_id = w.series_id
+                  AND p.season = w.season AND p.circuit_id = w.circuit_id)
+"""

@@ -23,10 +23,25 @@ class Derived:
     """Derived tables over ``api_pages`` and the other inputs."""
 
     def __init__(self, inputs: Inputs, api_pages: DataFrame | None = None,
-                 published: DataFrame | None = None):
+                 published: DataFrame | None = None, materialize: bool = True):
         self.inputs = inputs
         self._api = api_pages
         self._published = published
+        self.materialize = materialize
+
+    def _m(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the checkpoint folder and read it from there.
+
+        The tables materialised this way are read by several later steps;
+        a reliable checkpoint computes them once, cuts the lineage so a lost
+        executor does not recompute the whole chain, and keeps later plans
+        small.
+        """
+        if not self.materialize:
+            return df
+        from paddock.session import checkpoint_root
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # inputs -------------------------------------------------------------------
     @cached_property
@@ -39,7 +54,7 @@ class Derived:
 
     @cached_property
     def current(self) -> DataFrame:
-        return responses.current_pages(self.classified)
+        return self._m(responses.current_pages(self.classified))
 
     @cached_property
     def current_meta(self) -> DataFrame:
@@ -47,7 +62,7 @@ class Derived:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return paging.page_plan(self.current_meta)
+        return self._m(paging.page_plan(self.current_meta))
 
     # keys ---------------------------------------------------------------------
     @cached_property
@@ -67,7 +82,7 @@ class Derived:
     # calendar and round lookup -----------------------------------------------
     @cached_property
     def calendar_races(self) -> DataFrame:
-        return documents.calendar_races(self.current)
+        return self._m(documents.calendar_races(self.current))
 
     @cached_property
     def target_keys(self) -> DataFrame:
@@ -79,12 +94,12 @@ class Derived:
 
     @cached_property
     def first_race_at_circuit(self) -> DataFrame:
-        return documents.first_race_at_circuit(self.races_at_circuit)
+        return self._m(documents.first_race_at_circuit(self.races_at_circuit))
 
     @cached_property
     def keys_without_race(self) -> DataFrame:
-        return documents.keys_without_race(self.target_keys, self.first_race_at_circuit,
-                                           self.current)
+        return self._m(documents.keys_without_race(self.target_keys, self.first_race_at_circuit,
+                                           self.current))
 
     # per-dataset documents at planned offsets ---------------------------------
     def planned_docs(self, dataset: str) -> DataFrame:
@@ -106,7 +121,7 @@ class Derived:
 
     @cached_property
     def fragments(self) -> DataFrame:
-        return laps.fragments(self.laps_docs)
+        return self._m(laps.fragments(self.laps_docs))
 
     @cached_property
     def lap_numbers(self) -> DataFrame:
@@ -114,15 +129,15 @@ class Derived:
 
     @cached_property
     def bad_lap_requests(self) -> DataFrame:
-        return laps.bad_lap_requests(self.lap_numbers)
+        return self._m(laps.bad_lap_requests(self.lap_numbers))
 
     @cached_property
     def distinct_laps(self) -> DataFrame:
-        return laps.distinct_laps(self.lap_numbers, self.bad_lap_requests)
+        return self._m(laps.distinct_laps(self.lap_numbers, self.bad_lap_requests))
 
     @cached_property
     def expected_laps(self) -> DataFrame:
-        return laps.expected_laps(self.results_docs)
+        return self._m(laps.expected_laps(self.results_docs))
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -135,19 +150,19 @@ class Derived:
 
     @cached_property
     def lap_completeness(self) -> DataFrame:
-        return laps.lap_completeness(self.judged, self.distinct_laps)
+        return self._m(laps.lap_completeness(self.judged, self.distinct_laps))
 
     @cached_property
     def merged_laps(self) -> DataFrame:
-        return laps.merged_laps(self.fragments, self.bad_lap_requests)
+        return self._m(laps.merged_laps(self.fragments, self.bad_lap_requests))
 
     @cached_property
     def race_header(self) -> DataFrame:
-        return laps.race_header(documents.current_docs(self.current, "laps"), self.expected_laps)
+        return self._m(laps.race_header(documents.current_docs(self.current, "laps"), self.expected_laps))
 
     @cached_property
     def laps_document(self) -> DataFrame:
-        return laps.laps_document(self.lap_completeness, self.race_header, self.merged_laps)
+        return self._m(laps.laps_document(self.lap_completeness, self.race_header, self.merged_laps))
 
     @cached_property
     def missing_lists(self) -> DataFrame:

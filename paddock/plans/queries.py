@@ -267,3 +267,108 @@ def tyre_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tyre_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.tyre_preview(normalised_tyre_laps(spark, data_dir))
+
+
+# --- jobs ------------------------------------------------------------------------------
+
+def _lake(spark: SparkSession) -> str:
+    from paddock.session import fresh_folder
+    return fresh_folder(spark, "lake")
+
+
+def calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs
+    return api_jobs.calendar_job(derived(spark, data_dir), _lake(spark))
+
+
+def results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs
+    return api_jobs.results_job(derived(spark, data_dir), _lake(spark))
+
+
+def pit_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs
+    return api_jobs.pit_stops_job(derived(spark, data_dir), _lake(spark))
+
+
+def fail_fast_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs
+    return api_jobs.fail_fast_keys(derived(spark, data_dir))
+
+
+def laps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs
+    return api_jobs.run_laps_job(Inputs(spark, data_dir), _lake(spark))
+
+
+def stage_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the laps job on a fresh lake and return what it staged."""
+    from paddock.plans import api_jobs
+    from paddock.operators.keys import RACE_KEY
+    lake_root = _lake(spark)
+    api_jobs.run_laps_job(Inputs(spark, data_dir), lake_root)
+    staged = api_jobs.LapsLake(spark, lake_root).staging.read()
+    return staged.select(*RACE_KEY, "page_offset", "page_id")
+
+
+def prune_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import api_jobs, reports
+    d = derived(spark, data_dir)
+    return reports.prune_staged(d, api_jobs.laps_status(d))
+
+
+def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import reports
+    return reports.resume_point(derived(spark, data_dir))
+
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import reports
+    return reports.request_plan(derived(spark, data_dir))
+
+
+def split_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import reports
+    return reports.split_failures(derived(spark, data_dir))
+
+
+def _tyres_pending(d: Derived, own_published: DataFrame | None = None) -> DataFrame:
+    from paddock.operators import targets
+    pub = d.published.select("dataset", "series_id", "season", "circuit_id")
+    if own_published is not None:
+        pub = pub.unionByName(own_published.select("dataset", "series_id", "season", "circuit_id"))
+    return targets.pending_keys(d.work_keys, pub)
+
+
+def weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import session_jobs
+    d = derived(spark, data_dir)
+    return session_jobs.weather_job(d.inputs, d.work_keys, _lake(spark))
+
+
+def tyres_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import session_jobs
+    d = derived(spark, data_dir)
+    return session_jobs.tyres_job(d.inputs, d.work_keys, _tyres_pending(d), _lake(spark))
+
+
+def ingest_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paddock.plans import reports, session_jobs
+    d = derived(spark, data_dir)
+    weather = session_jobs.weather_job(d.inputs, d.work_keys)
+    tyres = session_jobs.tyres_job(d.inputs, d.work_keys, _tyres_pending(d))
+    return reports.ingest_status_report(d, weather, tyres)
+
+
+def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the weather documents twice to one lake and read them back."""
+    from paddock.plans import session_jobs
+    d = derived(spark, data_dir)
+    lake_root = _lake(spark)
+    status = session_jobs.weather_job(d.inputs, d.work_keys)
+    published = status.where(F.col("status") == "published")
+    session_jobs.publish_weather(published, lake_root)
+    session_jobs.publish_weather(published, lake_root)
+    cols = session_jobs.WEATHER_DOCUMENT
+    schema = published.select(*cols).schema
+    return session_jobs.read_weather_documents(spark, lake_root, schema).select(*cols)

@@ -75,3 +75,35 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries return.
+PUBLISHED_KEYS_SQL = """
+SELECT object_key, dataset, series_id, season, circuit_id, round, size_bytes, modified_at
+FROM lake_listing
+WHERE (dataset = 'calendar' AND circuit_id IS NULL AND round IS NULL
+       AND object_key = 'bronze/calendar/' || series_id || '/' || CAST(season AS VARCHAR) || '/calendar.json')
+   OR (dataset IN ('results', 'pit_stops', 'laps', 'weather', 'tyres')
+       AND object_key = 'bronze/' || dataset || '/' || series_id || '/' || CAST(season AS VARCHAR)
+                        || '/' || circuit_id || '/' || round || '/' || dataset || '.json')
+"""
+
+STAGED_KEYS_SQL = """
+WITH pub AS (""" + PUBLISHED_KEYS_SQL + """),
+st AS (SELECT series_id, season, circuit_id, round, count(*) AS files,
+              sum(size_bytes)::BIGINT AS bytes, max(modified_at) AS last_modified
+       FROM lake_listing WHERE dataset = 'laps_staging' GROUP BY ALL)
+SELECT st.*, EXISTS (SELECT 1 FROM pub p WHERE p.dataset = 'laps' AND p.series_id = st.series_id
+                     AND p.season = st.season AND p.circuit_id = st.circuit_id
+                     AND p.round = st.round) AS published
+FROM st
+"""
+
+STALE_STAGING_KEYS_SQL = """
+WITH pub AS (""" + PUBLISHED_KEYS_SQL + """)
+SELECT s.object_key, s.series_id, s.season, s.circuit_id, s.round, s.size_bytes
+FROM lake_listing s
+WHERE s.dataset = 'laps_staging'
+  AND EXISTS (SELECT 1 FROM pub p WHERE p.dataset = 'laps' AND p.series_id = s.series_id
+              AND p.season = s.season AND p.circuit_id = s.circuit_id AND p.round = s.round)
+"""
