@@ -89,6 +89,23 @@ class Staging:
         base = self.read() if previous is not None else self.spark.createDataFrame([], self.schema)
         merged = base.unionByName(rows.select(*self.schema.fieldNames()))
         merged = merged.join(published.select(*key_cols).distinct(), key_cols, "left_anti")
+        return self._write(merged, page_cols, previous)
+
+    def write_all(self, rows: DataFrame, drop_keys: DataFrame, key_cols: list[str],
+                  keep: F.Column | None = None) -> int:
+        """New generation: staged rows plus ``rows``, one row per page_id,
+        without rows whose key is in ``drop_keys`` (only rows matching
+        ``keep`` are exempt from the drop)."""
+        previous = self.latest_generation()
+        base = self.read() if previous is not None else self.spark.createDataFrame([], self.schema)
+        merged = base.unionByName(rows.select(*self.schema.fieldNames()))
+        dropped = merged.join(drop_keys.select(*key_cols).distinct(), key_cols, "left_semi")
+        if keep is not None:
+            dropped = dropped.where(~keep)
+        merged = merged.join(dropped.select("page_id"), "page_id", "left_anti")
+        return self._write(merged, ["page_id"], previous)
+
+    def _write(self, merged: DataFrame, page_cols: list[str], previous: int | None) -> int:
         latest = merged.groupBy(*page_cols).agg(
             F.max_by(F.struct(*[c for c in self.schema.fieldNames() if c not in page_cols]),
                      F.struct("fetched_at", "page_id")).alias("r"))
