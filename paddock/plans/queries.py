@@ -372,3 +372,18 @@ def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = session_jobs.WEATHER_DOCUMENT
     schema = published.select(*cols).schema
     return session_jobs.read_weather_documents(spark, lake_root, schema).select(*cols)
+
+
+def object_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document of a full run at its lake key and read them back."""
+    from paddock.plans import api_jobs, exports, session_jobs
+    from paddock.sinks.objects import export_objects, read_objects
+    d = derived(spark, data_dir)
+    weather = session_jobs.weather_job(d.inputs, d.work_keys)
+    tyres = session_jobs.tyres_job(d.inputs, d.work_keys, _tyres_pending(d))
+    objects = exports.lake_objects(d, api_jobs.laps_status(d), weather, tyres)
+    root = _lake(spark)
+    export_objects(objects, root)
+    datasets = objects.select("object_key", "dataset")
+    return read_objects(spark, root).join(datasets, "object_key", "inner").select(
+        "object_key", "dataset", "document")
