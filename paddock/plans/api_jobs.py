@@ -152,12 +152,13 @@ def laps_candidates(d: Derived) -> DataFrame:
     return pending.join(rounds, TARGET_KEY, "inner").join(totals, RACE_KEY, "left_semi")
 
 
-def laps_fetch_failed(d: Derived) -> DataFrame:
-    """Laps requests whose offset-0 page, or some planned page, has no copy."""
+def laps_fetch_failed(d: Derived, keys: DataFrame) -> DataFrame:
+    """Race keys whose offset-0 lap page, or some planned lap page, has no
+    current copy (a key never fetched at all has none)."""
     cov = plan_coverage(d, "laps")
     first = d.current.where((F.col("dataset") == "laps") & (F.col("page_offset") == 0)).select(
         *RACE_KEY).withColumn("__first", F.lit(True))
-    reqs = d.laps_requests.join(cov, RACE_KEY, "left").join(first, RACE_KEY, "left")
+    reqs = keys.select(*RACE_KEY).distinct().join(cov, RACE_KEY, "left").join(first, RACE_KEY, "left")
     failed = F.col("__first").isNull() | F.coalesce(F.col("pages_present") < F.col("pages"),
                                                      F.lit(False))
     return reqs.where(failed).select(*RACE_KEY)
@@ -167,8 +168,7 @@ def fail_fast_keys(d: Derived) -> DataFrame:
     """Per (series, circuit), seasons after the first failed fetch are not
     processed; invalid metadata or a failed check never stop later seasons."""
     cand = laps_candidates(d)
-    failed = d.laps_requests.join(laps_fetch_failed(d), RACE_KEY, "left_semi").withColumn(
-        "__failed", F.lit(True))
+    failed = laps_fetch_failed(d, cand).withColumn("__failed", F.lit(True))
     marked = cand.join(failed, RACE_KEY, "left").withColumn(
         "__failed", F.coalesce("__failed", F.lit(False)))
     first_fail = marked.where("__failed").groupBy("series_id", "circuit_id").agg(
@@ -198,7 +198,8 @@ def laps_status(d: Derived, fail_fast: bool = True) -> DataFrame:
         ff = fail_fast_keys(d).select("series_id", "circuit_id", "season", "round",
                                       F.col("state").alias("__ff"))
     else:
-        ff = laps_fetch_failed(d).withColumn("__ff", F.lit("fetch_failed"))
+        with_round = keys.join(rounds, TARGET_KEY, "inner")
+        ff = laps_fetch_failed(d, with_round).withColumn("__ff", F.lit("fetch_failed"))
     first_meta = d.current_meta.where((F.col("dataset") == "laps") & (F.col("page_offset") == 0)
                                       ).select(*RACE_KEY, F.col("valid").alias("__valid"))
     bad = d.bad_lap_requests.withColumn("__bad", F.lit(True))
