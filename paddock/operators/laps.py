@@ -221,7 +221,8 @@ def read_documents(texts: DataFrame) -> DataFrame:
                          "d.time", "d.totalLaps", "d.Laps")
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries return.
+# DuckDB SQL over the input tables (as views) stating what these queries return;
+# the tests compare each query with it.
 _INT = "TRY_CAST(nullif(regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS {t})"
 
 

@@ -1,7 +1,7 @@
 """Page plans and page chains.
 
-The reference walk is sequential: request a page, read the echoed offset,
-limit and total, request the next. Given the first page, the same offsets
+A sequential walk requests a page, reads the echoed offset,
+limit and total, and requests the next. Given the first page, the same offsets
 follow from one expression per request, so all pages of all requests are
 planned in one projection. A chain walk that follows each page's own echo is
 also provided, to find requests where that shortcut does not hold.

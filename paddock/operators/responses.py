@@ -227,7 +227,8 @@ def first_race(classified: DataFrame) -> DataFrame:
         F.when(has, r0["time"]).alias("race_time"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries return.
+# DuckDB SQL over the input tables (as views) stating what these queries return;
+# the tests compare each query with it.
 CLASSIFIED_SQL = """
 SELECT *,
   CASE WHEN status = 429 THEN 'rate_limited'

@@ -162,7 +162,8 @@ def tyre_preview(normalised: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("session_id", F.col("rank").cast("int").alias("rank"), "seq", *rest)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries return.
+# DuckDB SQL over the input tables (as views) stating what these queries return;
+# the tests compare each query with it.
 def _text_sql(col: str, sep: str) -> str:
     base = f"strftime({col}, '%Y-%m-%d{sep}%H:%M:%S')"
     return (f"CASE WHEN {col} IS NULL THEN NULL WHEN strftime({col}, '%f') = '000000' THEN {base} "

@@ -30,7 +30,8 @@ def pending_keys(keys: DataFrame, published: DataFrame) -> DataFrame:
         pub, ["dataset", "series_id", "season", "circuit_id"], "left_anti").select(*WORK_KEY)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries return.
+# DuckDB SQL over the input tables (as views) stating what these queries return;
+# the tests compare each query with it.
 WORK_KEYS_SQL = """
 SELECT DISTINCT t.dataset, t.series_id, s.season, t.circuit_id, t.session
 FROM ingest_targets t, LATERAL (SELECT unnest(range(t.first_season, t.last_season + 1)) AS season) s

@@ -77,7 +77,8 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries return.
+# DuckDB SQL over the input tables (as views) stating what these queries return;
+# the tests compare each query with it.
 PUBLISHED_KEYS_SQL = """
 SELECT object_key, dataset, series_id, season, circuit_id, round, size_bytes, modified_at
 FROM lake_listing

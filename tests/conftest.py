@@ -23,6 +23,7 @@ def data_root():
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
+# The API documents, races, drivers and places built below are made up for the tests.
 def envelope(races, total=None, offset="0", limit="100", **extra):
     mr = {"limit": limit, "offset": offset, "RaceTable": {"Races": races}}
     if total is not None:

@@ -1,5 +1,7 @@
 """Lap merge, lap numbers, race length and completeness on hand-made pages."""
 
+# All rows, documents and names in this module are made up for the tests.
+
 from paddock.plans.context import Derived
 
 from conftest import api_rows, envelope, race

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL in DuckDB."""
+"""Each query with SQL beside its code gives the same rows as that SQL in DuckDB."""
 
 import math
 
@@ -66,7 +66,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, con, folder, name):
+def test_query_matches_its_sql(spark, con, folder, name):
     got = getattr(q, name)(spark, folder).toPandas()
     exp = con.execute(CASES[name]).df()
     assert list(got.columns) == list(exp.columns)

@@ -1,5 +1,7 @@
 """Classification, current copies, paging fields, page plans and chains."""
 
+# All rows, documents and names in this module are made up for the tests.
+
 from pyspark.sql import functions as F
 
 from paddock.operators import paging, responses

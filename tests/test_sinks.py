@@ -1,5 +1,7 @@
 """Lake writers: partitioned overwrite, insert-only publish, staging, objects."""
 
+# All rows, documents and names in this module are made up for the tests.
+
 import json
 import tempfile
 

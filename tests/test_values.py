@@ -1,5 +1,7 @@
 """Value conversions and the session tables' operators on hand-made rows."""
 
+# All rows, documents and names in this module are made up for the tests.
+
 import datetime as dt
 import json
 
