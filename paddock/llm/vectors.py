@@ -1,8 +1,7 @@
 """Latent-semantic vectors of whole texts.
 
-The terms of a text are its pairs of neighbouring character kinds (letters by
-themselves in lower case, capitals, digits, each punctuation mark, white
-space, other alphabets) and its repeated word runs. Their logarithmic counts
+The terms of a text are its pairs of neighbouring character kinds (lower case,
+capitals, digits, each punctuation mark, white space, other alphabets) and its repeated word runs. Their logarithmic counts
 are weighted by rarity and projected on the main directions of a fitted
 sample. All rows of a batch are counted at once.
 """
@@ -23,9 +22,9 @@ def _kinds() -> np.ndarray:
     kind[0x80:] = 1
     kind[0x41:0x5B] = 2
     kind[0x30:0x3A] = 3
-    kind[0x61:0x7B] = np.arange(4, 30)
+    kind[0x61:0x7B] = 4
     marks = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
-    kind[marks] = np.arange(30, 30 + len(marks))
+    kind[marks] = np.arange(5, 5 + len(marks))
     return kind
 
 
