@@ -91,8 +91,11 @@ def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor of a document once."""
     for w in _all_windows(batches):
-        yield w.rows(w.first, w.anchors[w.first])
+        own = w.anchors[w.first] + w.row[w.first].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        at = w.first[np.sort(np.unique(own, return_index=True)[1])]
+        yield w.rows(at, w.anchors[at])
 
 
 def _emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +139,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _seen_earlier(rows: DataFrame, name: str) -> DataFrame:
     """Per document, the keys that also occur in one with a smaller id."""
-    first = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("key", "low")
+    first = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
     return rows.join(first, "key").where("low < doc_id").groupBy("doc_id").agg(F.collect_set("key").alias(name))
 
 
@@ -150,8 +152,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     texts, rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "key long, doc_id long"
     anchors = texts.mapInArrow(_emit_anchors, rows).where("doc_id is not null")
-    shared = anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("key")
+    shared = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     candidates = anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("anchors")).checkpoint()
     # left joins throughout: each then needs the same shuffle of the texts, which Spark makes once
     stretches = _seen_earlier(texts.join(candidates, "doc_id", "left").mapInArrow(_emit_stretches, rows), "stretches")
