@@ -77,29 +77,37 @@ def word_class(word: bytes) -> int:
     return crc32(word[-3:]) % CLASSES
 
 
-def _groups(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tuple[pa.RecordBatch, list, list]]:
-    """Parts of batches with their words and encoded texts, about ``GROUP_TOKENS`` tokens each."""
+def _encode(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
+    """Each text as symbols of two bytes, so that later passes split no words."""
     for batch in batches:
-        low, size, words, coded = 0, 0, [], []
-        for i, text in enumerate(batch.column("text")):
-            words.append(tokens_of(text.as_py()))
-            coded.append(symbols.encode(words[-1]))
+        coded = [symbols.encode(tokens_of(text.as_py())).astype(np.uint16).tobytes() for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "same", "learn")),
+                                          pa.array(coded, pa.binary())], ["doc_id", "same", "learn", "coded"])
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of batches with their encoded texts, about ``GROUP_TOKENS`` tokens each."""
+    for batch in batches:
+        low, size, coded = 0, 0, []
+        for i, text in enumerate(batch.column("coded")):
+            coded.append(np.frombuffer(text.as_buffer(), np.uint16).astype(np.int64))
             size += len(coded[-1])
             if size >= GROUP_TOKENS or i == batch.num_rows - 1:
-                yield batch.slice(low, i + 1 - low), words, coded
-                low, size, words, coded = i + 1, 0, [], []
+                yield batch.slice(low, i + 1 - low), coded
+                low, size, coded = i + 1, 0, []
 
 
 def _cut(coded: list[np.ndarray]) -> list[np.ndarray]:
     return [s[i:i + TRAIN_LENGTH] for s in coded for i in range(0, len(s), TRAIN_LENGTH)]
 
 
-def _expect(batches: Iterator[pa.RecordBatch], symbols: Symbols, model: HiddenMarkov) -> Iterator[pa.RecordBatch]:
+def _expect(batches: Iterator[pa.RecordBatch], model: HiddenMarkov) -> Iterator[pa.RecordBatch]:
     """Counts of a whole partition: a row per symbol, then one for the start and one per state's moves."""
-    states, total, uses = len(model.start), None, np.zeros(symbols.size, np.int64)
-    for _, _, coded in _groups(batches, symbols):
+    (size, states), model = model.emits.shape, model.single()
+    total, uses = None, np.zeros(size, np.int64)
+    for _, coded in _groups(batches):
         counts, _ = model.expected(_cut(coded))
-        uses += np.bincount(np.concatenate(coded), minlength=symbols.size)
+        uses += np.bincount(np.concatenate(coded), minlength=size)
         rows = np.vstack([counts.emits, counts.start[None], counts.moves])
         total = rows if total is None else total + rows
     if total is not None:
@@ -120,26 +128,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sequences(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
-    for _, _, coded in _groups(batches, symbols):
-        yield pa.RecordBatch.from_arrays([pa.array([s.astype(np.int32).tobytes() for s in _cut(coded)], pa.binary())],
-                                         ["coded"])
+    for batch in batches:
+        coded = _cut([symbols.encode(tokens_of(text.as_py())) for text in batch.column("text")])
+        yield pa.RecordBatch.from_arrays([pa.array([s.astype(np.uint16).tobytes() for s in coded], pa.binary())], ["coded"])
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
-    """Per text, its words without a symbol of their own, their class, and how often."""
-    known = symbols.__contains__
-    for part, words, _ in _groups(batches, symbols):
+    """Per text, its words without a symbol of their own, and how often."""
+    for batch in batches:
         row, rare, uses = [], [], []
-        for i, text in enumerate(words):
-            own = Counter(w for w in text if not known(w))
+        for i, text in enumerate(batch.column("text")):
+            own = {w: n for w, n in Counter(tokens_of(text.as_py())).items() if w not in symbols}
             row.extend([i] * len(own))
             rare.extend(own)
             uses.extend(own.values())
         at = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*(part.column(c).take(at) for c in ("doc_id", "same", "learn")), pa.array(rare, pa.binary()),
-             pa.array([word_class(w) for w in rare], pa.int32()), pa.array(uses, pa.int64())],
-            ["doc_id", "same", "learn", "word", "class", "n"])
+            [*(batch.column(c).take(at) for c in ("doc_id", "same", "learn")), pa.array(rare, pa.binary()),
+             pa.array(uses, pa.int64())], ["doc_id", "same", "learn", "word", "n"])
 
 
 @dataclass
@@ -159,7 +165,7 @@ def _score(batches: Iterator[pa.RecordBatch], fitted: LanguageModel) -> Iterator
     rare = np.concatenate([np.zeros(first), fitted.class_log10])
     is_rare = (np.arange(symbols.size) >= first).astype(float)
     every = np.log10(fitted.train_tokens + SMOOTHING * (fitted.distinct + 1))
-    for part, _, coded in _groups(batches, symbols):
+    for part, coded in _groups(batches):
         size = np.array([len(s) for s in coded])
         flat, owner = np.concatenate(coded), np.repeat(np.arange(len(coded)), size)
         total = lambda values: np.bincount(owner, weights=values[flat], minlength=len(coded))
@@ -179,22 +185,22 @@ def fit_and_score(documents: DataFrame, learn: Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .withColumn("learn", F.coalesce(learn, F.lit(False))).withColumn("same", F.xxhash64("text"))
-    training = texts.where("learn").select("doc_id", "text")
-
-    sample = some_documents(training, SAMPLE).select("text").checkpoint()
+    sample = some_documents(texts.where("learn"), SAMPLE).select("text").checkpoint()
     frequent = sample.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow().column("word").to_pylist()
     symbols = Symbols(frequent)
     seeds = sample.mapInArrow(partial(_sequences, symbols=symbols), "coded binary") \
         .orderBy(F.xxhash64("coded")).limit(SEED_SEQUENCES).toArrow().column("coded")
-    seeds = [np.frombuffer(s.as_py(), np.int32).astype(np.int64) for s in seeds]
+    seeds = [np.frombuffer(s.as_py(), np.uint16).astype(np.int64) for s in seeds]
     model = HiddenMarkov.seeded(seeds, symbols.size, STATES, SEED_ROUNDS)
 
+    encoded = texts.mapInArrow(partial(_encode, symbols=symbols),
+                               "doc_id long, same long, learn boolean, coded binary").checkpoint()
     states = [f"s{k}" for k in range(STATES)]
     uses = np.zeros(symbols.size)
     for _ in range(PASSES):
-        counted = training.select("text").mapInArrow(
-            partial(_expect, symbols=symbols, model=model), "symbol long, uses long, " + ", ".join(f"{s} float" for s in states)) \
+        counted = encoded.where("learn").select("coded").mapInArrow(
+            partial(_expect, model=model), "symbol long, uses long, " + ", ".join(f"{s} float" for s in states)) \
             .groupBy("symbol").agg(*(F.sum(c).alias(c) for c in ("uses", *states))).toArrow()
         at = counted.column("symbol").to_numpy()
         rows, uses = np.zeros((symbols.size + STATES + 1, STATES)), np.zeros(symbols.size + STATES + 1, np.int64)
@@ -204,21 +210,21 @@ def fit_and_score(documents: DataFrame, learn: Column) -> DataFrame:
         model = HiddenMarkov.from_counts(Counts(rows[symbols.size], rows[symbols.size + 1:], rows[:symbols.size]), uses)
 
     rare = texts.mapInArrow(partial(_rare_words, symbols=symbols),
-                            "doc_id long, same long, learn boolean, word binary, class int, n long")
-    counts = rare.groupBy("word", "class").agg(F.sum(F.when(F.col("learn"), F.col("n")).otherwise(0)).alias("c"))
-    counts = counts.select("word", "class", "c").checkpoint()
+                            "doc_id long, same long, learn boolean, word binary, n long")
+    counts = rare.groupBy("word").agg(F.sum(F.when(F.col("learn"), F.col("n")).otherwise(0)).alias("c")).checkpoint()
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counts.where("c > 0").groupBy("class").agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect():
+    ending = F.crc32(F.substring("word", -3, 3)) % CLASSES  # as word_class
+    for row in counts.where("c > 0").groupBy(ending.alias("class")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect():
         tokens[row["class"]], distinct[row["class"]] = row["c"], row["v"]
     fitted = LanguageModel(symbols, model, uses, np.log10(tokens + SMOOTHING * (distinct + 1)), int(uses.sum()),
                            int((uses[:symbols.first_class] > 0).sum() + distinct.sum()))
 
     # what the rare words of a text add; texts that repeat in one id are summed together here
-    added = rare.join(counts.select("word", "c"), "word").groupBy("doc_id", "same").agg(
+    added = rare.join(counts, "word").groupBy("doc_id", "same").agg(
         F.sum(F.col("n") * F.log10(F.col("c") + SMOOTHING)).alias("log10"), F.sum("n").alias("n"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("seen")) \
         .withColumnsRenamed({"doc_id": "_id", "same": "_same"})
-    scored = texts.select("doc_id", "same", "text").mapInArrow(
+    scored = encoded.select("doc_id", "same", "coded").mapInArrow(
         partial(_score, fitted=fitted),
         "doc_id long, same long, n_tokens long, known long, base double, sequence double, rare long")
     part = F.coalesce(F.col("rare") / F.col("n"), F.lit(0.0))

@@ -48,6 +48,10 @@ class HiddenMarkov:
             model = HiddenMarkov.from_counts(model.expected(sequences)[0], uses)
         return model
 
+    def single(self) -> HiddenMarkov:
+        """The same model in single precision, enough for expected counts."""
+        return HiddenMarkov(*(a.astype(np.float32) for a in (self.start, self.moves, self.emits)))
+
     def _forward(self, sequences: list[np.ndarray]):
         length = np.array([len(s) for s in sequences])
         rank = np.argsort(-length, kind="stable")
@@ -60,7 +64,7 @@ class HiddenMarkov:
         tokens = np.concatenate([sequences[i] for i in rank])[order]
         owner = np.repeat(rank, sized)[order]
         seen = self.emits[tokens]
-        states, scale = np.empty_like(seen), np.empty(len(tokens))
+        states, scale = np.empty_like(seen), np.empty(len(tokens), seen.dtype)
         now = np.broadcast_to(self.start, (len(sized), len(self.start)))
         for t, n in enumerate(running):
             now = (now[:n] if t == 0 else now[:n] @ self.moves) * seen[at[t]:at[t + 1]]
@@ -77,17 +81,17 @@ class HiddenMarkov:
     def expected(self, sequences: list[np.ndarray]) -> tuple[Counts, float]:
         """Expected counts over the sequences, and their total log10 probability."""
         tokens, _, seen, states, scale, running, at = self._forward(sequences)
-        moves = np.zeros_like(self.moves)
-        after = np.ones((running[-1], len(self.start)))
+        moves, kind = np.zeros(self.moves.shape), seen.dtype
+        after = np.ones((running[-1], len(self.start)), kind)
         for t in range(len(running) - 1, 0, -1):
             here, n = slice(at[t], at[t + 1]), running[t]
             ahead = seen[here] * after / scale[here, None]
             moves += states[at[t - 1]:at[t - 1] + n].T @ ahead
             states[here] *= after
-            after = np.ones((running[t - 1], len(self.start)))
+            after = np.ones((running[t - 1], len(self.start)), kind)
             after[:n] = ahead @ self.moves.T
         states[:at[1]] *= after
         size = len(self.emits)
         emits = np.stack([np.bincount(tokens, weights=states[:, k], minlength=size)
                           for k in range(states.shape[1])], axis=1)
-        return Counts(states[:at[1]].sum(axis=0), moves * self.moves, emits), float(np.log10(scale).sum())
+        return Counts(states[:at[1]].sum(axis=0), moves * self.moves, emits), float(np.log10(scale).sum(dtype=float))

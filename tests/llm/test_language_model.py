@@ -43,6 +43,13 @@ def test_forward_and_expected_counts_equal_sums_over_all_paths():
     assert isclose(value, sum(map(log10, totals)))
 
 
+def test_classes_of_words_agree_between_python_and_sql(spark):
+    words = [b"a", b"ab", b"abc", "été".encode(), b"x" * 50]
+    table = spark.createDataFrame([(w,) for w in words], "word binary")
+    rows = table.selectExpr("word", "crc32(substring(word, -3, 3)) % 64 AS class").collect()
+    assert {bytes(r["word"]): r["class"] for r in rows} == {w: language_model.word_class(w) for w in words}
+
+
 def test_counts_base_and_repeated_rows(documents, corpus, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     rows = [(i, t, "s") for i, t in corpus.items()] + [(7, corpus[7], "s"), (7, "other words", "s"), (None, corpus[8], "s")]
