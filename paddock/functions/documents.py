@@ -1,10 +1,8 @@
 """JSON text to nested values and back.
 
-``from_json`` accepts trailing text after a complete object and marks a
-type mismatch as a corrupt record, so deciding that a body is "one JSON
-object" combines three checks: the parse succeeds without a corrupt record,
-or the outer object's keys can still be listed, and the body ends with the
-closing brace.
+``from_json`` accepts text after a complete object, single quotes and NaN. So
+whether a body is one JSON object is decided apart from reading it: put in
+brackets, it must parse strictly as an array of one element.
 """
 
 from __future__ import annotations
@@ -22,18 +20,11 @@ def parse(body: Column, schema: StructType) -> Column:
                                       "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is one JSON object (white space around it allowed).
-
-    ``parsed`` is ``parse(body, schema)`` for any schema. A parse without a
-    corrupt record needs no second look; a corrupt one is either junk or an
-    object whose values do not fit the schema, told apart by listing keys.
-    """
-    ends_well = F.regexp_replace(body, r"\s+$", "").endswith("}")
-    return (F.when(body.isNull() | parsed.isNull(), F.lit(False))
-            .when(~ends_well, F.lit(False))
-            .when(parsed[CORRUPT].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(body).isNotNull()))
+def is_json_object(body: Column) -> Column:
+    """True when ``body`` is one strict JSON object (white space around it allowed)."""
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(elements) == 1), F.lit(False))
 
 
 def to_document(value: Column) -> Column:

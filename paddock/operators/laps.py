@@ -19,7 +19,7 @@ from paddock import schemas
 from paddock.functions.documents import to_document
 from paddock.functions.values import int_text
 from paddock.operators.documents import first_race_of
-from paddock.operators.keys import RACE_KEY
+from paddock.operators.keys import RACE_KEY, join_null_safe
 
 _BLOCK = 4096
 
@@ -74,7 +74,7 @@ def bad_lap_requests(parsed: DataFrame) -> DataFrame:
 
 
 def readable(df: DataFrame, bad: DataFrame) -> DataFrame:
-    return df.join(bad, RACE_KEY, "left_anti")
+    return join_null_safe(df, bad, RACE_KEY, "left_anti")
 
 
 def distinct_laps(parsed: DataFrame, bad: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def expected_laps(results_docs: DataFrame) -> DataFrame:
 def judged_requests(requests: DataFrame, expected: DataFrame, bad: DataFrame) -> DataFrame:
     """Lap requests with a usable race length and readable lap numbers."""
     totals = expected.where(F.col("status") == "ok").select(*RACE_KEY, "total")
-    return readable(requests.join(totals, RACE_KEY, "inner"), bad)
+    return readable(join_null_safe(requests, totals, RACE_KEY), bad)
 
 
 def laps_found(parsed: DataFrame, bad: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def missing_laps(judged: DataFrame, laps: DataFrame) -> DataFrame:
     numbers = blocks.select(*RACE_KEY, F.explode(F.sequence(
         F.col("__b") * _BLOCK + 1, F.least(F.col("total"), F.col("__b") * _BLOCK + _BLOCK))
     ).alias("lap_number"))
-    return numbers.join(laps, RACE_KEY + ["lap_number"], "left_anti")
+    return join_null_safe(numbers, laps, RACE_KEY + ["lap_number"], "left_anti")
 
 
 def lap_completeness(judged: DataFrame, laps: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def lap_completeness(judged: DataFrame, laps: DataFrame) -> DataFrame:
     The missing count is the total minus the distinct served numbers inside
     1..total, so no per-lap rows are generated for it.
     """
-    tally = judged.join(laps, RACE_KEY, "left").groupBy(*RACE_KEY, "total").agg(
+    tally = join_null_safe(judged, laps, RACE_KEY, "left").groupBy(*RACE_KEY, "total").agg(
         F.count("lap_number").alias("n_found"),
         F.count(F.when((F.col("lap_number") >= 1) & (F.col("lap_number") <= F.col("total")), 1)
                 ).alias("n_in"))
@@ -171,7 +171,7 @@ def race_header(laps_docs: DataFrame, expected: DataFrame) -> DataFrame:
     head = head.select(*RACE_KEY, *[r0[src].alias(dst) for src, dst in HEADER_FIELDS],
                        missing.alias("missing_field"))
     totals = expected.select(*RACE_KEY, F.col("total").alias("total_laps"))
-    return head.join(totals, RACE_KEY, "left").select(
+    return join_null_safe(head, totals, RACE_KEY, "left").select(
         *RACE_KEY, "race_name", "circuit", "race_date", "race_time", "total_laps",
         F.col("missing_field").isNull().alias("ok"), "missing_field")
 
@@ -188,7 +188,7 @@ def laps_document(completeness: DataFrame, header: DataFrame, merged: DataFrame)
     """The published document of each complete race with a whole header."""
     done = completeness.where(F.col("status") == "complete").select(*RACE_KEY)
     head = header.where(F.col("ok"))
-    docs = done.join(head, RACE_KEY, "inner").join(laps_list(merged), RACE_KEY, "left")
+    docs = join_null_safe(join_null_safe(done, head, RACE_KEY), laps_list(merged), RACE_KEY, "left")
     return docs.select(
         "series_id", "circuit_id", "season", "round", F.col("race_name").alias("raceName"),
         "circuit", F.col("race_date").alias("date"), F.col("race_time").alias("time"),

@@ -29,9 +29,13 @@ def races_of(doc: Column) -> Column:
 
 
 def with_probe(api: DataFrame) -> DataFrame:
-    """Parse each body once with the envelope schema (races without children)."""
-    return (api.withColumn("probe", parse(F.col("body"), schemas.PROBE))
-               .withColumn("is_json", is_json_object(F.col("body"), F.col("probe"))))
+    """Parse each body with the envelope schema (races without children).
+
+    ``race_list`` holds the races as text, so it is there whatever its elements are.
+    """
+    envelope = F.from_json("body", "MRData struct<RaceTable: struct<Races: array<string>>>")
+    return api.withColumns({"probe": parse(F.col("body"), schemas.PROBE), "is_json": is_json_object(F.col("body")),
+                            "race_list": races_of(envelope)})
 
 
 def outcome_of(status: Column, dataset: Column, is_json: Column, races: Column) -> Column:
@@ -51,7 +55,7 @@ def classify(api: DataFrame) -> DataFrame:
     probed = with_probe(api)
     return probed.withColumn(
         "outcome", outcome_of(F.col("status"), F.col("dataset"), F.col("is_json"),
-                              races_of(F.col("probe"))))
+                              F.col("race_list")))
 
 
 def classify_responses(api: DataFrame) -> DataFrame:
@@ -171,7 +175,7 @@ def run_totals(classified: DataFrame) -> DataFrame:
 def parse_documents(probed: DataFrame) -> DataFrame:
     """Rows with a body: whether it is one JSON object, whether it has the
     race list, and how many races it lists."""
-    races = races_of(F.col("probe"))
+    races = F.col("race_list")
     has_env = F.col("is_json") & races.isNotNull()
     return probed.where(F.col("body").isNotNull()).select(
         "page_id", "is_json", has_env.alias("has_envelope"),
@@ -217,7 +221,7 @@ def first_race(classified: DataFrame) -> DataFrame:
     ok = successful(classified).where(F.col("dataset").isin("results", "pit_stops", "laps"))
     races = races_of(F.col("probe"))
     r0 = F.get(races, 0)
-    has = F.size(races) > 0
+    has = F.coalesce(F.size(races) > 0, F.lit(False))
     return ok.select(
         "page_id", has.alias("has_race"),
         F.when(has, r0["round"]).alias("round"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators import documents, laps, paging, responses, targets
-from paddock.operators.keys import RACE_KEY
+from paddock.operators.keys import RACE_KEY, join_null_safe
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
@@ -54,11 +54,12 @@ class Derived:
 
     @cached_property
     def current(self) -> DataFrame:
-        return self._m(responses.current_pages(self.classified))
+        """Not materialised: bodies are large, and a use of one dataset reads only its pages."""
+        return responses.current_pages(self.classified)
 
     @cached_property
     def current_meta(self) -> DataFrame:
-        return responses.current_meta(self.current)
+        return self._m(responses.current_meta(self.current))
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -169,5 +170,5 @@ class Derived:
         """Per judged request, its missing lap numbers ascending ([] if none)."""
         lists = self.missing_laps.groupBy(*RACE_KEY).agg(
             F.sort_array(F.collect_list("lap_number")).alias("missing"))
-        return self.judged.select(*RACE_KEY).join(lists, RACE_KEY, "left").select(
+        return join_null_safe(self.judged.select(*RACE_KEY), lists, RACE_KEY, "left").select(
             *RACE_KEY, F.coalesce("missing", F.array().cast("array<int>")).alias("missing"))

@@ -11,6 +11,7 @@ folder every executor can reach (a shared or mounted file system).
 from __future__ import annotations
 
 import os
+import re
 import sys
 import uuid
 
@@ -29,6 +30,8 @@ class _Written(WriterCommitMessage):
 class _ObjectWriter(DataSourceWriter):
     def __init__(self, root: str):
         self.root = root.removeprefix("file:")
+        if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", self.root):
+            raise ValueError(f"objects are written to a mounted folder, not to {root}")
 
     def write(self, iterator):
         count = 0

@@ -54,6 +54,7 @@ class UrlTransport:
     user_agent: str = "paddock-fetch"
 
     def __call__(self, url: str):
+        import http.client
         import urllib.error
         import urllib.request
         req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
@@ -63,8 +64,8 @@ class UrlTransport:
         except urllib.error.HTTPError as exc:
             body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
             return exc.code, body, f"{exc.code} {exc.reason}"
-        except (TimeoutError, urllib.error.URLError) as exc:
-            return None, None, f"timeout: {exc}"
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
+            return None, None, f"{type(exc).__name__}: {exc}"
 
 
 @dataclass
@@ -100,8 +101,8 @@ def fetch_pages(requests: DataFrame, transport, concurrency: int = 4, attempts:
     def run(batches):
         from datetime import datetime, timezone
         for batch in batches:
-            rows = []
             for r in batch.to_pylist():
+                rows = []
                 for attempt in range(1, attempts + 1):
                     status, body, error = transport(r["url"])
                     rows.append({**r, "attempt": attempt, "status": status, "body": body,
@@ -111,7 +112,7 @@ def fetch_pages(requests: DataFrame, transport, concurrency: int = 4, attempts:
                     if not _retryable(status) or attempt == attempts:
                         break
                     time.sleep(backoff_s * (2 ** (attempt - 1)))
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     spread = requests.select(*REQUEST_COLUMNS).repartition(concurrency)
     return spread.mapInArrow(run, out_schema)

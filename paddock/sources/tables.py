@@ -1,8 +1,9 @@
 """Reading the input tables with their declared schemas.
 
-Every table is read with the schema in :mod:`paddock.schemas`, so a file with
-an extra or re-typed column fails loudly instead of changing the plan, and
-Catalyst prunes columns and pushes filters into the Parquet scan.
+Every table is read with the schema in :mod:`paddock.schemas`: extra columns are
+ignored, and Catalyst prunes columns and pushes filters into the Parquet scan.
+Session exports differ in the lap columns they have, so ``session_laps`` keeps
+only the declared columns that its files hold; the others stay absent.
 """
 
 from __future__ import annotations
@@ -10,13 +11,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paddock import schemas
+from paddock.session import apply_defaults
+
+#: Tables whose absent columns stay absent instead of being read as nulls.
+VARYING = {"session_laps"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``{root}/{name}.parquet`` read with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path, schema = f"{root.rstrip('/')}/{name}.parquet", schemas.TABLES[name]
+    if name in VARYING:
+        present = set(spark.read.parquet(path).columns)
+        schema = StructType([f for f in schema.fields if f.name in present])
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
@@ -27,6 +37,9 @@ class Inputs:
     root: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        apply_defaults(self.spark)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
