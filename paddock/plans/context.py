@@ -54,12 +54,12 @@ class Derived:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Not materialised: bodies are large, and a use of one dataset reads only its pages."""
-        return responses.current_pages(self.classified)
+        """Materialised: choosing the copies again for each use takes twice as long."""
+        return self._m(responses.current_pages(self.classified))
 
     @cached_property
     def current_meta(self) -> DataFrame:
-        return self._m(responses.current_meta(self.current))
+        return responses.current_meta(self.current)
 
     @cached_property
     def plan(self) -> DataFrame:
