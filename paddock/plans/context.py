@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators import documents, laps, paging, responses, targets
+from paddock.operators import documents, drivers, laps, paging, responses, targets
 from paddock.operators.keys import RACE_KEY, join_null_safe
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
@@ -115,6 +115,10 @@ class Derived:
     def results_docs(self) -> DataFrame:
         return self.planned_docs("results")
 
+    @cached_property
+    def matched_drivers(self) -> DataFrame:
+        return self._m(drivers.matched_entries(self.current, self.inputs.session_meta, self.inputs.session_laps))
+
     # laps checks --------------------------------------------------------------
     @cached_property
     def laps_requests(self) -> DataFrame:

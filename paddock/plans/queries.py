@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import documents, laps, paging, responses, sessions
-from paddock.operators.keys import RACE_KEY
+from paddock.operators import documents, drivers, inventory, laps, paging, responses, sessions
+from paddock.operators.keys import RACE_KEY, join_null_safe
 from paddock.plans.context import Derived
+from paddock.sinks.lake import land, read_or_empty
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
@@ -269,6 +270,48 @@ def tyre_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.tyre_preview(normalised_tyre_laps(spark, data_dir))
 
 
+# --- races, from the API and the session export ----------------------------------------
+
+def driver_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.driver_match(derived(spark, data_dir).matched_drivers)
+
+
+def lap_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = derived(spark, data_dir)
+    return drivers.lap_source_check(d.matched_drivers, laps.readable(d.fragments, d.bad_lap_requests),
+                                    d.inputs.session_laps)
+
+
+def lap_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return drivers.lap_weather(i.session_laps, i.weather_samples)
+
+
+def tyre_degradation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.tyre_degradation(Inputs(spark, data_dir).session_laps)
+
+
+def race_strategy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = derived(spark, data_dir)
+    return drivers.race_strategy(d.matched_drivers, documents.pit_stop_rows(d.current), d.inputs.session_laps)
+
+
+def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of timed laps to a fresh lake and read it back."""
+    d, root = derived(spark, data_dir), f"{_lake(spark)}/race_laps"
+    whole = join_null_safe(d.lap_completeness.where(F.col("status") == "complete"),
+                           d.race_header.where(F.col("ok")), RACE_KEY, "left_semi")
+    rows = drivers.race_lap_table(join_null_safe(d.merged_laps, whole, RACE_KEY, "left_semi"),
+                                  documents.pit_stop_rows(d.current), d.matched_drivers,
+                                  d.inputs.session_laps, d.inputs.weather_samples)
+    land(rows, root, ["series_id", "season"])
+    return read_or_empty(spark, root, rows.schema).select(*rows.columns)
+
+
+def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.field_inventory(Inputs(spark, data_dir).api_pages)
+
+
 # --- jobs ------------------------------------------------------------------------------
 
 def _lake(spark: SparkSession) -> str:

@@ -118,14 +118,17 @@ def fetch_pages(requests: DataFrame, transport, concurrency: int = 4, attempts:
     return spread.mapInArrow(run, out_schema)
 
 
-def fetch_to_table(requests: DataFrame, transport, path: str, run_id: int, **options) -> DataFrame:
-    """Fetch, append the rows to the fetched-pages table at ``path`` and
-    return what was written; nothing is fetched twice by later actions."""
-    fetched = fetch_pages(requests, transport, **options)
-    rows = fetched.select(
+def answers(requests: DataFrame, transport, run_id: int, **options) -> DataFrame:
+    """Fetch every request; the answers as fetched-pages rows of run ``run_id``."""
+    return fetch_pages(requests, transport, **options).select(
         F.xxhash64(F.lit(run_id), "url", "attempt", "fetched_at").alias("page_id"),
         F.lit(run_id).cast("bigint").alias("run_id"), "dataset", "series_id", "season",
         "circuit_id", "round", "page_offset", "attempt", "status", "body", "error", "fetched_at")
-    rows.write.mode("append").parquet(path)
+
+
+def fetch_to_table(requests: DataFrame, transport, path: str, run_id: int, **options) -> DataFrame:
+    """Fetch, append the rows to the fetched-pages table at ``path`` and
+    return what was written; nothing is fetched twice by later actions."""
+    answers(requests, transport, run_id, **options).write.mode("append").parquet(path)
     written = requests.sparkSession.read.schema(schemas.API_PAGES).parquet(path)
     return written.where(F.col("run_id") == run_id)
