@@ -430,3 +430,9 @@ def object_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = objects.select("object_key", "dataset")
     return read_objects(spark, root).join(datasets, "object_key", "inner").select(
         "object_key", "dataset", "document")
+
+
+def ingest_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all jobs twice on a fresh lake and compare their statuses."""
+    from paddock.plans import ingest
+    return ingest.rerun_report(Inputs(spark, data_dir), _lake(spark))

@@ -75,6 +75,16 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
+def listing(spark: SparkSession, root: str) -> DataFrame:
+    """The objects under ``{root}/bronze`` as a lake listing, keys read from their paths."""
+    key = F.regexp_extract("path", r"/(bronze/[^/]+/.*)$", 1)
+    part = F.split("object_key", "/")
+    race = F.size(part) == 7
+    return list_objects(spark, f"{root.rstrip('/')}/bronze").select(
+        key.alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+    ).select("object_key", F.get(part, 1).alias("dataset"), F.get(part, 2).alias("series_id"),
+             F.get(part, 3).try_cast("int").alias("season"), F.when(race, F.get(part, 4)).alias("circuit_id"),
+             F.when(race, F.get(part, 5)).alias("round"), "size_bytes", "modified_at")
 
 
 # DuckDB SQL over the input tables (as views) stating what these queries return;
