@@ -36,8 +36,8 @@ def keys_of(d: Derived, dataset: str) -> DataFrame:
 
 def calendar_status(d: Derived) -> DataFrame:
     keys = keys_of(d, "calendar")
-    read = documents.calendar_seasons_read(d.current).withColumn("__read", F.lit(True))
-    counts = documents.season_race_counts(d.current)
+    read = documents.calendar_seasons_read(d.pages("calendar")).withColumn("__read", F.lit(True))
+    counts = documents.season_race_counts(d.pages("calendar"))
     j = (keys.join(read, ["series_id", "season"], "left")
              .join(counts, ["series_id", "season"], "left")
              .join(d.first_race_at_circuit, TARGET_KEY, "left"))
@@ -51,8 +51,8 @@ def calendar_pages_to_land(d: Derived) -> DataFrame:
     """Current calendar pages of every season some calendar key asks for and
     whose offset-0 page was read."""
     seasons = keys_of(d, "calendar").select("series_id", "season").distinct()
-    read = documents.calendar_seasons_read(d.current)
-    cal = d.current.where(F.col("dataset") == "calendar")
+    read = documents.calendar_seasons_read(d.pages("calendar"))
+    cal = d.pages("calendar")
     return (cal.join(seasons, ["series_id", "season"], "left_semi")
                .join(read, ["series_id", "season"], "left_semi")
                .select(*LANDED_PAGE_COLUMNS))
@@ -76,8 +76,8 @@ def _race_requests(d: Derived, dataset: str) -> DataFrame:
 
 def plan_coverage(d: Derived, dataset: str) -> DataFrame:
     """Per request of ``dataset``: planned pages and how many have a current copy."""
-    plan = d.plan.where(F.col("dataset") == dataset)
-    have = d.current.where(F.col("dataset") == dataset).select(
+    plan = d.plan_of(dataset)
+    have = d.pages(dataset).select(
         "dataset", *RACE_KEY, "page_offset").withColumn("__have", F.lit(1))
     cov = join_null_safe(plan, have, ["dataset"] + RACE_KEY + ["page_offset"], "left")
     return cov.groupBy(*RACE_KEY).agg(
@@ -92,7 +92,7 @@ def _child_job_status(d: Derived, dataset: str, child: str, count_name: str) ->
     r0 = documents.first_race_of(docs)
     counts = docs.groupBy(*RACE_KEY).agg(
         F.sum(F.coalesce(F.size(r0[child]), F.lit(0))).cast("int").alias("n_child"))
-    first = documents.current_docs(d.current, dataset).where(F.col("page_offset") == 0)
+    first = documents.current_docs(d.pages(dataset), dataset).where(F.col("page_offset") == 0)
     head = first.select(*RACE_KEY, (F.coalesce(F.size(races_of(F.col("doc"))), F.lit(0)) == 0
                                     ).alias("__empty"),
                         documents.first_race_of(first)["raceName"].alias("__name"))
@@ -122,7 +122,7 @@ def pit_stops_status(d: Derived) -> DataFrame:
 def landed_pages(d: Derived, dataset: str, status: DataFrame) -> DataFrame:
     """Every planned page body of the landed keys."""
     landed = status.where(F.col("status") == "landed").select(*RACE_KEY)
-    pages = documents.at_planned_offsets(d.current.where(F.col("dataset") == dataset), d.plan)
+    pages = documents.at_planned_offsets(d.pages(dataset), d.plan_of(dataset))
     return pages.join(landed, RACE_KEY, "left_semi").select(*LANDED_PAGE_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def laps_fetch_failed(d: Derived, keys: DataFrame) -> DataFrame:
     """Race keys whose offset-0 lap page, or some planned lap page, has no
     current copy (a key never fetched at all has none)."""
     cov = plan_coverage(d, "laps")
-    first = d.current.where((F.col("dataset") == "laps") & (F.col("page_offset") == 0)).select(
+    first = d.pages("laps").where(F.col("page_offset") == 0).select(
         *RACE_KEY).withColumn("__first", F.lit(True))
     reqs = keys.select(*RACE_KEY).distinct().join(cov, RACE_KEY, "left").join(first, RACE_KEY, "left")
     failed = F.col("__first").isNull() | F.coalesce(F.col("pages_present") < F.col("pages"),
@@ -200,14 +200,13 @@ def laps_status(d: Derived, fail_fast: bool = True) -> DataFrame:
     else:
         with_round = keys.join(rounds, TARGET_KEY, "inner")
         ff = laps_fetch_failed(d, with_round).withColumn("__ff", F.lit("fetch_failed"))
-    first_meta = d.current_meta.where((F.col("dataset") == "laps") & (F.col("page_offset") == 0)
-                                      ).select(*RACE_KEY, F.col("valid").alias("__valid"))
+    first_meta = d.meta("laps").where(F.col("page_offset") == 0).select(*RACE_KEY, F.col("valid").alias("__valid"))
     bad = d.bad_lap_requests.withColumn("__bad", F.lit(True))
     comp = d.lap_completeness.select(*RACE_KEY, F.col("status").alias("__check"),
                                      F.col("n_found").alias("laps_found"))
     missing = d.missing_lists
     header = d.race_header.select(*RACE_KEY, F.col("ok").alias("__head_ok"))
-    doc = d.laps_document.select(*RACE_KEY, F.col("raceName").alias("__name"),
+    doc = d.pending_documents.select(*RACE_KEY, F.col("raceName").alias("__name"),
                                  F.col("date").alias("__date"), F.col("time").alias("__time"),
                                  F.col("Laps").alias("__laps"))
     j = (keys.join(pending, TARGET_KEY, "left").join(rounds, TARGET_KEY, "left")
@@ -295,14 +294,14 @@ def run_laps_job(inputs, lake_root: str, api_pages: DataFrame | None = None,
     status.write.parquet(report_path)
     status = spark.read.parquet(report_path)
 
-    docs = d.laps_document.join(status.where(F.col("status") == "published").select(*RACE_KEY),
+    docs = d.pending_documents.join(status.where(F.col("status") == "published").select(*RACE_KEY),
                                 RACE_KEY, "left_semi")
     publish_absent(docs.select(*laps_document_schema().fieldNames()), published.where(
         F.col("dataset") == "laps").select(*RACE_KEY), RACE_KEY, ll.documents_path,
         ["series_id", "season"])
 
     to_stage = status.where(F.col("status").isin(*STAGED_STATUSES)).select(*RACE_KEY)
-    pages = d.current.where(F.col("dataset") == "laps").join(to_stage, RACE_KEY, "left_semi")
+    pages = d.pages("laps").join(to_stage, RACE_KEY, "left_semi")
     stage_rows = api.join(pages.select("page_id"), "page_id", "left_semi")
     now_published = with_own_published(lake_source.published_keys(inputs.lake_listing),
                                        ll.published_keys())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators import documents, drivers, laps, paging, responses, targets
-from paddock.operators.keys import RACE_KEY, join_null_safe
+from paddock.operators.keys import RACE_KEY, TARGET_KEY, join_null_safe
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
@@ -28,6 +28,8 @@ class Derived:
         self._api = api_pages
         self._published = published
         self.materialize = materialize
+        self._pages: dict[str, DataFrame] = {}
+        self._plans: dict[str, DataFrame] = {}
 
     def _m(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the checkpoint folder and read it from there.
@@ -54,8 +56,26 @@ class Derived:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Materialised: choosing the copies again for each use takes twice as long."""
-        return self._m(responses.current_pages(self.classified))
+        """Current copies of all datasets, for reports on every page."""
+        return responses.current_pages(self.classified)
+
+    def pages(self, dataset: str) -> DataFrame:
+        """Current copies of one dataset; no other dataset's bodies are parsed or moved.
+
+        Materialised: choosing the copies again for each use takes twice as long.
+        """
+        if dataset not in self._pages:
+            rows = responses.classify(self.api.where(F.col("dataset") == dataset))
+            self._pages[dataset] = self._m(responses.current_pages(rows))
+        return self._pages[dataset]
+
+    def meta(self, dataset: str) -> DataFrame:
+        return responses.current_meta(self.pages(dataset))
+
+    def plan_of(self, dataset: str) -> DataFrame:
+        if dataset not in self._plans:
+            self._plans[dataset] = self._m(paging.page_plan(self.meta(dataset)))
+        return self._plans[dataset]
 
     @cached_property
     def current_meta(self) -> DataFrame:
@@ -63,7 +83,7 @@ class Derived:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return self._m(paging.page_plan(self.current_meta))
+        return paging.page_plan(self.current_meta)
 
     # keys ---------------------------------------------------------------------
     @cached_property
@@ -83,7 +103,7 @@ class Derived:
     # calendar and round lookup -----------------------------------------------
     @cached_property
     def calendar_races(self) -> DataFrame:
-        return self._m(documents.calendar_races(self.current))
+        return self._m(documents.calendar_races(self.pages("calendar")))
 
     @cached_property
     def target_keys(self) -> DataFrame:
@@ -100,12 +120,12 @@ class Derived:
     @cached_property
     def keys_without_race(self) -> DataFrame:
         return self._m(documents.keys_without_race(self.target_keys, self.first_race_at_circuit,
-                                           self.current))
+                                                   self.pages("calendar")))
 
     # per-dataset documents at planned offsets ---------------------------------
     def planned_docs(self, dataset: str) -> DataFrame:
-        return documents.at_planned_offsets(documents.current_docs(self.current, dataset),
-                                            self.plan)
+        return documents.at_planned_offsets(documents.current_docs(self.pages(dataset), dataset),
+                                            self.plan_of(dataset))
 
     @cached_property
     def laps_docs(self) -> DataFrame:
@@ -117,7 +137,7 @@ class Derived:
 
     @cached_property
     def matched_drivers(self) -> DataFrame:
-        return self._m(drivers.matched_entries(self.current, self.inputs.session_meta, self.inputs.session_laps))
+        return self._m(drivers.matched_entries(self.pages("results"), self.inputs.session_meta, self.inputs.session_laps))
 
     # laps checks --------------------------------------------------------------
     @cached_property
@@ -163,12 +183,19 @@ class Derived:
 
     @cached_property
     def race_header(self) -> DataFrame:
-        return self._m(laps.race_header(documents.current_docs(self.current, "laps"), self.expected_laps))
+        return self._m(laps.race_header(documents.current_docs(self.pages("laps"), "laps"), self.expected_laps))
 
     @cached_property
     def laps_document(self) -> DataFrame:
         return self._m(laps.laps_document(self.lap_completeness, self.race_header, self.merged_laps))
 
+    @cached_property
+    def pending_documents(self) -> DataFrame:
+        """Laps documents of unpublished keys; the laps of other keys are not merged."""
+        keys = self.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY)
+        fragments, checked = (t.join(keys, TARGET_KEY, "left_semi") for t in (self.fragments, self.lap_completeness))
+        return self._m(laps.laps_document(checked, self.race_header, laps.merged_laps(fragments, self.bad_lap_requests)))
+
     @cached_property
     def missing_lists(self) -> DataFrame:
         """Per judged request, its missing lap numbers ascending ([] if none)."""

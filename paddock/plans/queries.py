@@ -18,8 +18,9 @@ from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
 
-def derived(spark: SparkSession, data_dir: str) -> Derived:
-    return Derived(Inputs(spark, data_dir))
+def derived(spark: SparkSession, data_dir: str, materialize: bool = True) -> Derived:
+    """Derived tables, kept for reuse unless the query reads each only once."""
+    return Derived(Inputs(spark, data_dir), materialize=materialize)
 
 
 # --- fetched rows --------------------------------------------------------------
@@ -89,7 +90,7 @@ def page_echo_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- calendars and rounds ----------------------------------------------------------
 
 def calendar_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived(spark, data_dir).calendar_races
+    return derived(spark, data_dir, materialize=False).calendar_races
 
 
 def races_at_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +107,11 @@ def keys_without_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.result_rows(derived(spark, data_dir).current)
+    return documents.result_rows(derived(spark, data_dir, materialize=False).pages("results"))
 
 
 def pit_stop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.pit_stop_rows(derived(spark, data_dir).current)
+    return documents.pit_stop_rows(derived(spark, data_dir, materialize=False).pages("pit_stops"))
 
 
 # --- laps ------------------------------------------------------------------------
@@ -293,7 +294,7 @@ def tyre_degradation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_strategy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = derived(spark, data_dir)
-    return drivers.race_strategy(d.matched_drivers, documents.pit_stop_rows(d.current), d.inputs.session_laps)
+    return drivers.race_strategy(d.matched_drivers, documents.pit_stop_rows(d.pages("pit_stops")), d.inputs.session_laps)
 
 
 def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +303,7 @@ def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = join_null_safe(d.lap_completeness.where(F.col("status") == "complete"),
                            d.race_header.where(F.col("ok")), RACE_KEY, "left_semi")
     rows = drivers.race_lap_table(join_null_safe(d.merged_laps, whole, RACE_KEY, "left_semi"),
-                                  documents.pit_stop_rows(d.current), d.matched_drivers,
+                                  documents.pit_stop_rows(d.pages("pit_stops")), d.matched_drivers,
                                   d.inputs.session_laps, d.inputs.weather_samples)
     land(rows, root, ["series_id", "season"])
     return read_or_empty(spark, root, rows.schema).select(*rows.columns)

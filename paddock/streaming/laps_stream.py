@@ -44,7 +44,7 @@ class LapsStream:
         d = Derived(self.inputs, api_pages=rows, published=published)
         status = api_jobs.laps_status(d, fail_fast=False)
         done = status.where(F.col("status") == "published").select(*RACE_KEY)
-        docs = d.laps_document.join(done, RACE_KEY, "left_semi").select(
+        docs = d.pending_documents.join(done, RACE_KEY, "left_semi").select(
             *api_jobs.laps_document_schema().fieldNames())
         publish_absent(docs, published.where(F.col("dataset") == "laps").select(*RACE_KEY),
                        RACE_KEY, self.laps_lake.documents_path, ["series_id", "season"])

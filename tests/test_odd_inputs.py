@@ -59,6 +59,16 @@ def test_absent_lap_columns_stay_absent(spark, data_root, tmp_path, dropped):
         assert rows.count() == 0
 
 
+def test_published_races_get_no_new_document(spark, data_root):
+    d = queries.derived(spark, os.path.join(data_root, "sf0.01"))
+    key = ["series_id", "season", "circuit_id"]
+    published = {tuple(r) for r in d.published.where("dataset = 'laps'").select(*key).collect()}
+    complete = {tuple(r) for r in d.laps_document.select(*key).collect()}
+    built = {tuple(r) for r in d.pending_documents.select(*key).collect()}
+    wanted = {tuple(r) for r in d.work_keys.where("dataset = 'laps'").select(*key).collect()}
+    assert complete & published and built == (complete & wanted) - published
+
+
 def test_objects_are_not_written_to_stores_that_cannot_be_opened(spark):
     with pytest.raises(Exception, match="mounted folder"):
         export_objects(spark.createDataFrame([("k", "{}")], "object_key string, document string"), "hdfs://node/lake")

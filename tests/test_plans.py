@@ -32,6 +32,14 @@ def test_dataset_filter_reaches_scan(spark, data_root, capsys):
     assert any("dataset" in line and "calendar" in line for line in pushed)
 
 
+@pytest.mark.parametrize("name, dataset", [("calendar_races", "calendar"), ("result_rows", "results"),
+                                           ("pit_stop_rows", "pit_stops")])
+def test_only_the_wanted_dataset_is_read(spark, data_root, capsys, name, dataset):
+    text = plan_text(getattr(q, name)(spark, f"{data_root}/sf0.01"), capsys)
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert pushed and all(f"EqualTo(dataset,{dataset})" in line for line in pushed)
+
+
 def test_preview_uses_group_limit(spark, data_root, capsys):
     text = plan_text(q.tyre_preview(spark, f"{data_root}/sf0.01"), capsys)
     assert "WindowGroupLimit" in text
