@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import documents
+from paddock.operators import documents, laps
 from paddock.operators.keys import RACE_KEY, TARGET_KEY, join_null_safe
 from paddock.operators.responses import races_of
 from paddock.plans.context import Derived
@@ -146,17 +146,15 @@ def pit_stops_job(d: Derived, lake_root: str | None = None) -> DataFrame:
 
 def laps_candidates(d: Derived) -> DataFrame:
     """Pending laps keys with a round and a usable race length."""
-    pending = d.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY)
-    rounds = d.first_race_at_circuit.select(*TARGET_KEY, "round")
-    totals = d.expected_laps.where(F.col("status") == "ok").select(*RACE_KEY)
-    return pending.join(rounds, TARGET_KEY, "inner").join(totals, RACE_KEY, "left_semi")
+    totals = d.open_races.expected_laps.where(F.col("status") == "ok").select(*RACE_KEY)
+    return d.open_laps_keys.join(totals, RACE_KEY, "left_semi")
 
 
 def laps_fetch_failed(d: Derived, keys: DataFrame) -> DataFrame:
     """Race keys whose offset-0 lap page, or some planned lap page, has no
     current copy (a key never fetched at all has none)."""
-    cov = plan_coverage(d, "laps")
-    first = d.pages("laps").where(F.col("page_offset") == 0).select(
+    cov = plan_coverage(d.open_races, "laps")
+    first = d.open_races.pages("laps").where(F.col("page_offset") == 0).select(
         *RACE_KEY).withColumn("__first", F.lit(True))
     reqs = keys.select(*RACE_KEY).distinct().join(cov, RACE_KEY, "left").join(first, RACE_KEY, "left")
     failed = F.col("__first").isNull() | F.coalesce(F.col("pages_present") < F.col("pages"),
@@ -186,35 +184,31 @@ STAGED_STATUSES = ("fetch_failed", "bad_page_metadata", "bad_lap_number", "missi
 
 
 def laps_status(d: Derived, fail_fast: bool = True) -> DataFrame:
-    """One status row per laps work key, first reason that applies."""
-    keys = keys_of(d, "laps")
-    pending = d.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY).withColumn(
+    """One status row per laps work key, first reason that applies.
+
+    Published keys are told apart first: their results and laps are not read,
+    so their counts are null. No lap is merged here (see ``laps_documents``).
+    """
+    keys, races = keys_of(d, "laps"), d.open_races
+    pending = d.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY).distinct().withColumn(
         "__pending", F.lit(True))
     rounds = d.first_race_at_circuit.select(*TARGET_KEY, "round")
-    reasons = d.keys_without_race
-    totals = d.expected_laps.where(F.col("status") == "ok").select(
+    totals = races.expected_laps.where(F.col("status") == "ok").select(
         *RACE_KEY, F.col("total").alias("total_laps"))
     if fail_fast:
-        ff = fail_fast_keys(d).select("series_id", "circuit_id", "season", "round",
-                                      F.col("state").alias("__ff"))
+        ff = fail_fast_keys(d).select(*RACE_KEY, F.col("state").alias("__ff"))
     else:
-        with_round = keys.join(rounds, TARGET_KEY, "inner")
-        ff = laps_fetch_failed(d, with_round).withColumn("__ff", F.lit("fetch_failed"))
-    first_meta = d.meta("laps").where(F.col("page_offset") == 0).select(*RACE_KEY, F.col("valid").alias("__valid"))
-    bad = d.bad_lap_requests.withColumn("__bad", F.lit(True))
-    comp = d.lap_completeness.select(*RACE_KEY, F.col("status").alias("__check"),
-                                     F.col("n_found").alias("laps_found"))
-    missing = d.missing_lists
-    header = d.race_header.select(*RACE_KEY, F.col("ok").alias("__head_ok"))
-    doc = d.pending_documents.select(*RACE_KEY, F.col("raceName").alias("__name"),
-                                 F.col("date").alias("__date"), F.col("time").alias("__time"),
-                                 F.col("Laps").alias("__laps"))
+        ff = laps_fetch_failed(d, d.open_laps_keys).withColumn("__ff", F.lit("fetch_failed"))
+    first_meta = races.meta("laps").where(F.col("page_offset") == 0).select(*RACE_KEY, F.col("valid").alias("__valid"))
+    bad = races.bad_lap_requests.withColumn("__bad", F.lit(True))
+    comp = races.lap_completeness.select(*RACE_KEY, F.col("status").alias("__check"),
+                                         F.col("n_found").alias("laps_found"))
+    header = races.race_header.select(*RACE_KEY, F.col("ok").alias("__head_ok"))
     j = (keys.join(pending, TARGET_KEY, "left").join(rounds, TARGET_KEY, "left")
-             .join(reasons, TARGET_KEY, "left").join(totals, RACE_KEY, "left")
+             .join(d.keys_without_race, TARGET_KEY, "left").join(totals, RACE_KEY, "left")
              .join(ff, RACE_KEY, "left").join(first_meta, RACE_KEY, "left")
              .join(bad, RACE_KEY, "left").join(comp, RACE_KEY, "left")
-             .join(missing, RACE_KEY, "left").join(header, RACE_KEY, "left")
-             .join(doc, RACE_KEY, "left"))
+             .join(races.missing_lists, RACE_KEY, "left").join(header, RACE_KEY, "left"))
     status = (F.when(F.col("__pending").isNull(), "already_published")
                .when(F.col("reason") == "no_calendar", "no_calendar")
                .when(F.col("reason") == "no_match", "no_race")
@@ -225,14 +219,17 @@ def laps_status(d: Derived, fail_fast: bool = True) -> DataFrame:
                .when(F.col("__check").isin("missing", "count_mismatch"), F.col("__check"))
                .when(~F.coalesce("__head_ok", F.lit(False)), "no_header_field")
                .otherwise("published"))
-    published = status == "published"
     return j.select(*TARGET_KEY, "round", status.alias("status"), "total_laps",
                     F.when(F.col("total_laps").isNotNull(), F.col("laps_found")).alias("laps_found"),
-                    F.when(F.col("total_laps").isNotNull(), F.col("missing")).alias("missing"),
-                    F.when(published, F.col("__name")).alias("race_name"),
-                    F.when(published, F.col("__date")).alias("race_date"),
-                    F.when(published, F.col("__time")).alias("race_time"),
-                    F.when(published, F.col("__laps")).alias("laps"))
+                    F.when(F.col("total_laps").isNotNull(), F.col("missing")).alias("missing"))
+
+
+def laps_documents(d: Derived, status: DataFrame) -> DataFrame:
+    """The laps documents of the keys that ``status`` publishes; only their laps are merged."""
+    races, done = d.open_races, status.where(F.col("status") == "published").select(*RACE_KEY)
+    fragments, checked = (t.join(done, RACE_KEY, "left_semi") for t in (races.fragments, races.lap_completeness))
+    docs = laps.laps_document(checked, races.race_header, laps.merged_laps(fragments, races.bad_lap_requests))
+    return docs.select(*laps_document_schema().fieldNames())
 
 
 def laps_document_schema():
@@ -254,7 +251,7 @@ class LapsLake:
         self.staging = Staging(spark, f"{self.root}/staging/laps", schemas.API_PAGES)
 
     def published_documents(self) -> DataFrame:
-        return read_or_empty(self.spark, self.documents_path, laps_document_schema(), "json")
+        return read_or_empty(self.spark, self.documents_path, laps_document_schema())
 
     def published_keys(self) -> DataFrame:
         """This lake's published laps keys in the shape of a listing's
@@ -277,7 +274,8 @@ def run_laps_job(inputs, lake_root: str, api_pages: DataFrame | None = None,
     rows; keys published earlier (in the listing or in this lake) are
     skipped; complete keys are published insert-only; pages of keys that
     failed a fetch or a check are staged; then staging is rewritten without
-    any published key. The status table is written to the lake and read back.
+    any published key. The status table is written to the lake and returned
+    with the laps documents of this run.
     """
     spark = inputs.spark
     ll = LapsLake(spark, lake_root)
@@ -289,27 +287,24 @@ def run_laps_job(inputs, lake_root: str, api_pages: DataFrame | None = None,
     restored = staged.join(fresh.select("page_id"), "page_id", "left_anti")
     api = fresh.unionByName(restored.select(*fresh.columns))
     d = Derived(inputs, api_pages=api, published=published)
-    status = laps_status(d, fail_fast=fail_fast)
     report_path = f"{lake_root}/reports/laps/{_run_tag()}"
-    status.write.parquet(report_path)
+    laps_status(d, fail_fast=fail_fast).write.parquet(report_path)
     status = spark.read.parquet(report_path)
 
-    docs = d.pending_documents.join(status.where(F.col("status") == "published").select(*RACE_KEY),
-                                RACE_KEY, "left_semi")
-    publish_absent(docs.select(*laps_document_schema().fieldNames()), published.where(
-        F.col("dataset") == "laps").select(*RACE_KEY), RACE_KEY, ll.documents_path,
-        ["series_id", "season"])
+    docs = laps_documents(d, status).checkpoint()
+    publish_absent(docs, published.where(F.col("dataset") == "laps"), RACE_KEY, ll.documents_path,
+                   ["series_id", "season"], "parquet")
 
     to_stage = status.where(F.col("status").isin(*STAGED_STATUSES)).select(*RACE_KEY)
-    pages = d.pages("laps").join(to_stage, RACE_KEY, "left_semi")
+    pages = d.open_races.pages("laps").join(to_stage, RACE_KEY, "left_semi")
     stage_rows = api.join(pages.select("page_id"), "page_id", "left_semi")
     now_published = with_own_published(lake_source.published_keys(inputs.lake_listing),
                                        ll.published_keys())
     ll.staging.write_generation(stage_rows, published_laps_keys(now_published),
                                 RACE_KEY, RACE_KEY + ["dataset", "page_offset"])
-    return status
-
-
+    return status.join(docs.select(*RACE_KEY, F.col("raceName").alias("race_name"), F.col("date").alias("race_date"),
+                                   F.col("time").alias("race_time"), F.col("Laps").alias("laps")), RACE_KEY, "left"
+                       ).select(*status.columns, "race_name", "race_date", "race_time", "laps")
 
 
 def _run_tag() -> str:

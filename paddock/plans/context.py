@@ -122,6 +122,22 @@ class Derived:
         return self._m(documents.keys_without_race(self.target_keys, self.first_race_at_circuit,
                                                    self.pages("calendar")))
 
+    @cached_property
+    def open_laps_keys(self) -> DataFrame:
+        """Unpublished laps keys with the round of their race."""
+        keys = self.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY).distinct()
+        return self._m(keys.join(self.first_race_at_circuit.select(*TARGET_KEY, "round"), TARGET_KEY))
+
+    @cached_property
+    def open_races(self) -> Derived:
+        """The results and laps tables of unpublished laps keys only.
+
+        Pages of published races are left out before their bodies are read.
+        """
+        pages = self.api.where(F.col("dataset").isin("results", "laps")).join(
+            self.open_laps_keys, RACE_KEY, "left_semi")
+        return Derived(self.inputs, api_pages=pages, published=self.published, materialize=self.materialize)
+
     # per-dataset documents at planned offsets ---------------------------------
     def planned_docs(self, dataset: str) -> DataFrame:
         return documents.at_planned_offsets(documents.current_docs(self.pages(dataset), dataset),
@@ -179,7 +195,7 @@ class Derived:
 
     @cached_property
     def merged_laps(self) -> DataFrame:
-        return self._m(laps.merged_laps(self.fragments, self.bad_lap_requests))
+        return laps.merged_laps(self.fragments, self.bad_lap_requests)
 
     @cached_property
     def race_header(self) -> DataFrame:
@@ -189,13 +205,6 @@ class Derived:
     def laps_document(self) -> DataFrame:
         return self._m(laps.laps_document(self.lap_completeness, self.race_header, self.merged_laps))
 
-    @cached_property
-    def pending_documents(self) -> DataFrame:
-        """Laps documents of unpublished keys; the laps of other keys are not merged."""
-        keys = self.pending.where(F.col("dataset") == "laps").select(*TARGET_KEY)
-        fragments, checked = (t.join(keys, TARGET_KEY, "left_semi") for t in (self.fragments, self.lap_completeness))
-        return self._m(laps.laps_document(checked, self.race_header, laps.merged_laps(fragments, self.bad_lap_requests)))
-
     @cached_property
     def missing_lists(self) -> DataFrame:
         """Per judged request, its missing lap numbers ascending ([] if none)."""

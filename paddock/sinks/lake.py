@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -56,64 +54,39 @@ def publish_absent(df: DataFrame, existing_keys: DataFrame, key_cols: list[str],
 
 
 class Staging:
-    """Saved lap pages, kept as append-only generations under ``root``.
+    """Saved lap pages, kept as generations under ``root``.
 
     Each run writes generation ``g=<n>`` holding the previous generation's
     rows and the newly staged rows, minus keys that are now published, one
-    copy per page. Readers use the highest generation. Nothing is deleted:
-    older generations stay until an operator removes them.
+    copy per page. A generation counts only once it is listed in
+    ``finished``, which is written after its rows: what a stopped run left
+    behind is never read, and the next run overwrites it. Older generations
+    stay until an operator removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _all(self) -> DataFrame:
-        full = StructType(list(self.schema.fields)).add("g", LongType())
-        return read_or_empty(self.spark, self.root, full)
-
     def latest_generation(self) -> int | None:
-        row = self._all().agg(F.max("g").alias("g")).collect()[0]
-        return row["g"]
+        finished = read_or_empty(self.spark, f"{self.root}/finished", StructType().add("g", LongType()))
+        return finished.agg(F.max("g")).first()[0]
+
+    def _rows_path(self, g: int | None) -> str:
+        return f"{self.root}/rows/g={g}"
 
     def read(self) -> DataFrame:
-        g = self.latest_generation()
-        if g is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self._all().where(F.col("g") == g).drop("g")
+        return read_or_empty(self.spark, self._rows_path(self.latest_generation()), self.schema)
 
     def write_generation(self, rows: DataFrame, published: DataFrame, key_cols: list[str],
                          page_cols: list[str]) -> int:
         """New generation: staged rows plus ``rows``, without ``published`` keys,
         keeping the latest copy (by fetched_at, page_id) of each page."""
-        previous = self.latest_generation()
-        base = self.read() if previous is not None else self.spark.createDataFrame([], self.schema)
-        merged = base.unionByName(rows.select(*self.schema.fieldNames()))
+        merged = self.read().unionByName(rows.select(*self.schema.fieldNames()))
         merged = merged.join(published.select(*key_cols).distinct(), key_cols, "left_anti")
-        return self._write(merged, page_cols, previous)
-
-    def write_all(self, rows: DataFrame, drop_keys: DataFrame, key_cols: list[str],
-                  keep: F.Column | None = None) -> int:
-        """New generation: staged rows plus ``rows``, one row per page_id,
-        without rows whose key is in ``drop_keys`` (only rows matching
-        ``keep`` are exempt from the drop)."""
-        previous = self.latest_generation()
-        base = self.read() if previous is not None else self.spark.createDataFrame([], self.schema)
-        merged = base.unionByName(rows.select(*self.schema.fieldNames()))
-        dropped = merged.join(drop_keys.select(*key_cols).distinct(), key_cols, "left_semi")
-        if keep is not None:
-            dropped = dropped.where(~keep)
-        merged = merged.join(dropped.select("page_id"), "page_id", "left_anti")
-        return self._write(merged, ["page_id"], previous)
-
-    def _write(self, merged: DataFrame, page_cols: list[str], previous: int | None) -> int:
+        rest = [c for c in self.schema.fieldNames() if c not in page_cols]
         latest = merged.groupBy(*page_cols).agg(
-            F.max_by(F.struct(*[c for c in self.schema.fieldNames() if c not in page_cols]),
-                     F.struct("fetched_at", "page_id")).alias("r"))
-        out = latest.select(*page_cols, "r.*").select(*self.schema.fieldNames())
-        g = (previous or 0) + 1
-        out.withColumn("g", F.lit(g).cast("bigint")).write.mode("append").partitionBy("g").parquet(self.root)
+            F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id")).alias("r"))
+        g = (self.latest_generation() or 0) + 1
+        latest.select(*page_cols, "r.*").write.mode("overwrite").parquet(self._rows_path(g))
+        self.spark.range(g, g + 1).toDF("g").write.mode("append").parquet(f"{self.root}/finished")
         return g
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex

@@ -1,12 +1,11 @@
 """Publish each race's laps document as soon as the pages seen make it complete.
 
-State is the set of fetched rows seen so far, kept in the lake as staging
-generations (one row per page_id). Every micro-batch adds its rows, judges
-all open keys as the laps job does (without the stop-at-first-failure rule,
-which needs a season order a stream does not have), publishes newly
-complete keys insert-only, and writes a new state generation without the
-lap pages of published keys. Later rows for a published key find it
-published and change nothing.
+A race depends only on pages of its own series and season. So every
+micro-batch loads the waiting rows of the seasons it brings rows for, judges
+those seasons as the laps job does (without the stop-at-first-failure rule,
+which needs a season order a stream does not have), publishes newly complete
+races insert-only, and writes the seasons' rows anew without the lap pages of
+published races. Later rows for a published race change nothing.
 """
 
 from __future__ import annotations
@@ -14,42 +13,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from paddock import schemas
-from paddock.operators.keys import RACE_KEY
+from paddock.operators.keys import RACE_KEY, SEASON_KEY
 from paddock.plans import api_jobs
 from paddock.plans.context import Derived
-from paddock.sinks.lake import Staging, publish_absent
+from paddock.session import checkpoint_root
+from paddock.sinks.lake import publish_absent, read_or_empty
 from paddock.sources import lake as lake_source
 from paddock.sources.tables import Inputs
 from paddock.streaming.sources import fetched_pages_stream
 
 
+class WaitingPages:
+    """Fetched rows that later batches still need, by series and season.
+
+    Batch n writes only its own folder, ``batch=n``, and reads only folders
+    of earlier batches, whose writes have finished. So a batch that is
+    replayed after a failure finds what it found the first time. A season's
+    newest folder holds all its rows; older folders may be removed at any time.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def read(self, seasons: DataFrame, batch_id: int) -> DataFrame:
+        schema = StructType([*schemas.API_PAGES.fields]).add("batch", LongType())
+        rows = read_or_empty(self.spark, self.root, schema).where(F.col("batch") < batch_id)
+        newest = rows.join(seasons, SEASON_KEY, "left_semi").groupBy(*SEASON_KEY).agg(F.max("batch").alias("batch"))
+        return rows.join(F.broadcast(newest), [*SEASON_KEY, "batch"], "left_semi").select(*schemas.API_PAGES.fieldNames())
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.hint("rebalance", *SEASON_KEY).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*SEASON_KEY).parquet(f"{self.root}/batch={batch_id}")
+
+
 class LapsStream:
     def __init__(self, inputs: Inputs, lake_root: str):
         self.inputs = inputs
         self.laps_lake = api_jobs.LapsLake(inputs.spark, lake_root)
-        self.seen = Staging(inputs.spark, f"{lake_root.rstrip('/')}/stream_state/seen",
-                            schemas.API_PAGES)
+        self.waiting = WaitingPages(inputs.spark, f"{lake_root.rstrip('/')}/stream_state/waiting")
 
     def published(self) -> DataFrame:
         return api_jobs.with_own_published(lake_source.published_keys(self.inputs.lake_listing),
                                            self.laps_lake.published_keys())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.seen.read()
-        new = batch.join(seen.select("page_id"), "page_id", "left_anti")
-        rows = seen.unionByName(new.select(*seen.columns))
-        published = self.published()
+        checkpoint_root(self.inputs.spark)
+        before = self.waiting.read(batch.select(*SEASON_KEY).distinct(), batch_id)
+        new = batch.join(before.select("page_id"), "page_id", "left_anti")
+        rows = before.unionByName(new.select(*before.columns))
+        published = self.published().checkpoint()
         d = Derived(self.inputs, api_pages=rows, published=published)
-        status = api_jobs.laps_status(d, fail_fast=False)
-        done = status.where(F.col("status") == "published").select(*RACE_KEY)
-        docs = d.pending_documents.join(done, RACE_KEY, "left_semi").select(
-            *api_jobs.laps_document_schema().fieldNames())
-        publish_absent(docs, published.where(F.col("dataset") == "laps").select(*RACE_KEY),
-                       RACE_KEY, self.laps_lake.documents_path, ["series_id", "season"])
-        closed = lake_source.published_laps_keys(self.published())
-        self.seen.write_all(new, closed, RACE_KEY, keep=F.col("dataset") != "laps")
+        publish_absent(api_jobs.laps_documents(d, api_jobs.laps_status(d, fail_fast=False)), published.where(
+            F.col("dataset") == "laps"), RACE_KEY, self.laps_lake.documents_path, SEASON_KEY, "parquet")
+        closed = lake_source.published_laps_keys(self.published()).withColumn("dataset", F.lit("laps"))
+        self.waiting.write(rows.join(closed, ["dataset", *RACE_KEY], "left_anti"), batch_id)
 
     def results(self) -> DataFrame:
         docs = self.laps_lake.published_documents()
@@ -60,7 +80,7 @@ class LapsStream:
 
 
 def run_laps_stream(inputs: Inputs, source: str, lake_root: str, checkpoint: str,
-                    files_per_batch: int | None = 1) -> StreamingQuery:
+                    files_per_batch: int | None = None) -> StreamingQuery:
     """Process everything available under ``source`` and stop; a later call
     with the same checkpoint continues where this one ended."""
     job = LapsStream(inputs, lake_root)

@@ -6,7 +6,7 @@ import pytest
 from conftest import api_rows, envelope, race
 
 from paddock.operators import responses
-from paddock.plans import queries
+from paddock.plans import api_jobs, queries
 from paddock.sinks.objects import export_objects
 
 
@@ -59,14 +59,14 @@ def test_absent_lap_columns_stay_absent(spark, data_root, tmp_path, dropped):
         assert rows.count() == 0
 
 
-def test_published_races_get_no_new_document(spark, data_root):
+def test_published_races_are_not_read_again(spark, data_root):
     d = queries.derived(spark, os.path.join(data_root, "sf0.01"))
     key = ["series_id", "season", "circuit_id"]
     published = {tuple(r) for r in d.published.where("dataset = 'laps'").select(*key).collect()}
-    complete = {tuple(r) for r in d.laps_document.select(*key).collect()}
-    built = {tuple(r) for r in d.pending_documents.select(*key).collect()}
-    wanted = {tuple(r) for r in d.work_keys.where("dataset = 'laps'").select(*key).collect()}
-    assert complete & published and built == (complete & wanted) - published
+    read = {tuple(r) for r in d.open_races.api.select(*key).distinct().collect()}
+    assert published and read and not published & read
+    for r in api_jobs.laps_status(d).where("status = 'already_published'").collect():
+        assert (r.total_laps, r.laps_found, r.missing) == (None, None, None)
 
 
 def test_objects_are_not_written_to_stores_that_cannot_be_opened(spark):

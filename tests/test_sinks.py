@@ -5,8 +5,6 @@
 import json
 import tempfile
 
-from pyspark.sql import functions as F
-
 from paddock import schemas
 from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty
 from paddock.sinks.objects import export_objects, read_objects
@@ -56,6 +54,18 @@ def test_staging_generations_drop_published(spark):
     assert sorted(r.page_id for r in st.read().collect()) == [3]
 
 
+def test_an_unfinished_staging_write_is_not_read(spark, tmp_path):
+    st = Staging(spark, str(tmp_path), schemas.API_PAGES)
+    one, two = (api_rows(spark, [{"page_id": i, "dataset": "laps", "round": str(i), "body": "{}"}]) for i in (1, 2))
+    key = ["series_id", "season", "circuit_id", "round"]
+    none = spark.createDataFrame([], "series_id string, season int, circuit_id string, round string")
+    st.write_generation(one, none, key, key + ["dataset", "page_offset"])
+    two.write.parquet(f"{tmp_path}/rows/g=2")  # the run stopped before it finished
+    assert [r.page_id for r in st.read().collect()] == [1]
+    st.write_generation(two, none, key, key + ["dataset", "page_offset"])
+    assert sorted(r.page_id for r in st.read().collect()) == [1, 2]
+
+
 def test_objects_at_exact_keys(spark):
     root = tempfile.mkdtemp(prefix="paddock-test-")
     docs = spark.createDataFrame(
@@ -66,4 +76,3 @@ def test_objects_at_exact_keys(spark):
     got = {r.object_key: r.document for r in read_objects(spark, root).collect()}
     assert set(got) == {"bronze/laps/s/2024/c/1/laps.json", "bronze/calendar/s/2024/calendar_100.json"}
     assert json.loads(got["bronze/laps/s/2024/c/1/laps.json"]) == {"a": None, "b": "São"}
-    assert F is not None
