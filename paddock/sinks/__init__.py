@@ -4,8 +4,8 @@
   (dynamic partition overwrite); used for the four overwrite-on-rerun jobs.
 * ``publish_absent``: insert-only; keys already published are filtered out
   per key before an append, so a second run never replaces a document.
-* ``Staging``: append-only generations of saved lap pages; a run writes a
-  new generation without the keys that are now published.
+* ``Staging``: generations of saved lap pages; a run writes a new one without
+  the keys that are now published, and only finished ones are read.
 * ``export_objects``: one object per document at its exact lake key.
 
 Writes are preceded by a ``rebalance`` hint on the partition columns, so
