@@ -21,15 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm import vectors
 from paddock.llm.sampling import fold, labelled_sample
-from paddock.llm.vectors import LatentSpace, term_counts
 from paddock.llm.words import chunks
 
 #: Labelled documents that are compared with; bounds what is broadcast.
 MOST_LABELLED = 4096
+#: Of the shape and of the wording.
 DIMENSIONS = 16
 NEIGHBOURS = 15
 FOLDS = 5
+#: Bytes of text that are scored at once.
+CHUNK = 1 << 20
 KEEP_FROM = 0.3
 
 
@@ -37,7 +40,7 @@ KEEP_FROM = 0.3
 class Voters:
     """The labelled vectors and the space they lie in."""
 
-    space: LatentSpace | None
+    space: vectors.LatentSpace | None
     vectors: np.ndarray
     labels: np.ndarray
 
@@ -45,7 +48,7 @@ class Voters:
         prior = float(self.labels.mean()) if len(self.labels) else 0.5
         if self.space is None:
             return np.full(len(texts), prior)
-        likeness = self.space.vectors(term_counts(texts)) @ self.vectors.T
+        likeness = self.space.vectors(texts) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(likeness, nearest, axis=1), 0).astype(float)
@@ -54,29 +57,31 @@ class Voters:
         return np.clip(np.where(total > 0, votes / np.maximum(total, 1e-12), prior), 0, 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[pa.RecordBatch], space: vectors.LatentSpace) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
-            rows = [r.tobytes() for r in term_counts(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(rows, pa.binary())], ["label", "counts"])
+        for part in chunks(batch, most=CHUNK):
+            rows = [r.tobytes() for r in space.vectors(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), pa.array(rows, pa.binary())],
+                                             ["doc_id", "label", "vector"])
 
 
 def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
         most: int = MOST_LABELLED) -> Voters:
     """Learn from at most ``most`` labelled documents, those that ``learn`` allows."""
-    sample = labelled_sample(documents, labels, "quality", F.lit(True) if learn is None else learn, most)
-    rows = sample.orderBy("doc_id").select("label", "text").mapInArrow(_count, "label int, counts binary").toArrow()
-    known = np.array(rows.column("label").to_pylist(), float)
+    sample = labelled_sample(documents, labels, "quality", F.lit(True) if learn is None else learn, most) \
+        .select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text").checkpoint()
+    known = np.array(sample.orderBy("doc_id").select("label").toArrow().column("label").to_pylist(), float)
     if len(set(known)) < 2:
         return Voters(None, np.empty((0, 0)), known)
-    counts = np.stack([np.frombuffer(c.as_py(), np.float32) for c in rows.column("counts")])
-    space = LatentSpace.fit(counts, DIMENSIONS)
-    return Voters(space, space.vectors(counts), known)
+    space = vectors.fit(sample, DIMENSIONS)
+    rows = sample.mapInArrow(partial(_place, space=space), "doc_id long, label int, vector binary").toArrow().sort_by("doc_id")
+    placed = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in rows.column("vector")])
+    return Voters(space, placed, np.array(rows.column("label").to_pylist(), float))
 
 
 def _score(batches: Iterator[pa.RecordBatch], voters: Voters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, most=CHUNK):
             kept = [c for c in part.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(voters.scores(part.column("text")))],
                                              [*kept, "score"])
@@ -99,7 +104,7 @@ def digest(scored: DataFrame) -> DataFrame:
 
 def _accept(batches: Iterator[pa.RecordBatch], voters: Voters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, most=CHUNK):
             yield part.filter(pa.array(voters.scores(part.column("text")) >= KEEP_FROM))
 
 

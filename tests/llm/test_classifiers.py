@@ -46,3 +46,14 @@ def test_odd_texts_and_missing_labels(spark, documents):
             assert scores[50] == scores[51]
         assert quality.keep_good(table, voters).columns == table.columns
     assert quality.score_quality(table.where("false"), voters).count() == 0
+
+
+def test_texts_written_alike_are_told_apart_by_their_words(spark, documents):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    prose, spam = [word() for _ in range(60)], [word() for _ in range(60)]
+    # made-up texts: every word has six small letters, so only the words differ
+    table = documents({i: " ".join(rng.sample(spam if i % 4 == 0 else prose, k=40)) for i in range(400)})
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(300)], "doc_id long, quality int")
+    kept = quality.keep_good(table, quality.fit(table, labels)).where("doc_id >= 300").select("doc_id").collect()
+    assert {r["doc_id"] for r in kept} == {i for i in range(300, 400) if i % 4}
