@@ -2,7 +2,7 @@
 
 Numbers and dates that pass validation are permuted by a keyed Feistel network
 within their own format: a card number stays a number of the same length and
-grouping (a valid check digit stays valid), an address of four octets stays
+grouping with a valid check digit, an address of four octets stays
 one, a calendar date stays a calendar date. The permutation depends on the
 value and the key only, so equal values stay linked across documents, however
 they are punctuated, and different values never collide.
@@ -87,11 +87,46 @@ def _check_digit(body: Column) -> Column:
     return (10 - total % 10) % 10
 
 
-def _account(digits: Column, key: str) -> Column:
-    """Permute all but the last digit, and keep that one as right or wrong as it was."""
-    body, last = F.substr(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
-    off = last - _check_digit(body) + 10
-    return _with(_permuted_digits(body, key), lambda new: F.concat(new, ((_check_digit(new) + off) % 10).cast("string")))
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _passes_luhn(digits: Column) -> Column:
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    return F.right(digits, F.lit(1)).cast("int") == _check_digit(body)
+
+
+def _replace_valid(text: Column, valid, replace) -> Column:
+    """``text`` with its longest run of whole groups that is valid replaced; unchanged without one.
+
+    A number may stand beside others, as a card number beside its expiry date.
+    """
+    groups = F.split(text, "[ -]")
+    ends = lambda g: F.transform(F.sequence(F.lit(1), F.size(g)), lambda n: F.length(F.array_join(F.slice(g, 1, n), " ")))
+
+    def runs(end: Column) -> Column:
+        start = F.concat(F.array(F.lit(1)), F.transform(end, lambda e: e + 2))
+        return F.flatten(F.transform(end, lambda e: F.transform(
+            F.filter(start, lambda s: s <= e), lambda s: F.struct((e - s + 1).alias("n"), (-s).alias("from")))))
+
+    part = lambda run: F.substr(text, -run["from"], run["n"])
+    best = F.array_max(F.filter(_with(ends(groups), runs), lambda run: valid(part(run))))
+    changed = _with(best, lambda run: F.concat(F.substr(text, F.lit(1), -run["from"] - 1), replace(part(run)),
+                                               F.substr(text, run["n"] - run["from"])))
+    return F.when(valid(text), replace(text)).otherwise(F.coalesce(changed, text))
+
+
+def _account(text: Column, key: str) -> Column:
+    """Permute all but the check digit of a valid number, and make that one fit again."""
+    def valid(part: Column) -> Column:
+        return F.when(F.length(_digits(part)).between(13, 19), _passes_luhn(_digits(part))).otherwise(False)
+
+    def moved(part: Column) -> Column:
+        digits = _digits(part)
+        body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+        return _refilled(part, _with(body, lambda new: F.concat(new, _check_digit(new).cast("string"))))
+
+    return _replace_valid(text, valid, moved)
 
 
 def _refilled(text: Column, digits: Column) -> Column:
@@ -143,7 +178,7 @@ def _date(text: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     number = F.substr(value, F.length(country) + 1)
     secret = F.substr(_keyed(key, F.lit("secret"), F.lower(value)), F.lit(1), F.length(value))
@@ -155,8 +190,8 @@ def pseudonym(value: Column, key: str) -> Column:
               F.coalesce(_date(value, key), value)) \
         .when(whole(SOCIAL), _refilled(value, _permuted_digits(digits, key))) \
         .when(whole(PHONE), F.concat(country, _refilled(number, _permuted_digits(
-            F.regexp_replace(number, "[^0-9]", ""), key)))) \
-        .when(whole(ACCOUNT), _refilled(value, _account(digits, key))) \
+            _digits(number), key)))) \
+        .when(whole(ACCOUNT), _account(value, key)) \
         .otherwise(F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
 
 

@@ -59,3 +59,10 @@ def test_other_text_is_untouched(spark):
     out = replaced(spark, values)
     assert out[:8] == values[:8]
     assert out[8].startswith("é" * 5000 + " ") and out[8].endswith(" " + "x" * 9) and "10.0.0.1" not in out[8]
+
+
+def test_only_numbers_with_a_right_check_digit_are_accounts(spark):
+    others = ["4111 1111 1111 1112", "1700000000000", "order 1234567890123456 sent"]
+    assert replaced(spark, others) == others
+    alone, dated, after = replaced(spark, ["4111 1111 1111 1111", "4111 1111 1111 1111 12/26", "77 4111 1111 1111 1111"])
+    assert alone != "4111 1111 1111 1111" and dated == f"{alone} 12/26" and after == f"77 {alone}"
