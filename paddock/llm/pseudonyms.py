@@ -25,15 +25,23 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _END = r"(?![0-9A-Za-z])"
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])"
-YEAR_FIRST = rf"(?:19|20)[0-9]{{2}}([-/.])[0-9]{{2}}\1[0-9]{{2}}{_END}"
-YEAR_LAST = rf"[0-9]{{2}}([-/.])[0-9]{{2}}\2(?:19|20)[0-9]{{2}}{_END}"
+#: A time of day may follow a date.
+_DATE_END = r"(?![0-9A-SU-Za-z]|T(?![0-9]))"
+YEAR_FIRST = rf"(?:19|20)[0-9]{{2}}([-/.])[0-9]{{1,2}}\1[0-9]{{1,2}}{_DATE_END}"
+YEAR_LAST = rf"[0-9]{{1,2}}([-/.])[0-9]{{1,2}}\2(?:19|20)[0-9]{{2}}{_DATE_END}"
 SOCIAL = rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}"
 PHONE = rf"(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-]?[0-9]{{4}}{_END}"
+_DATED = r"(?:(?:19|20)[0-9]{2}[-/.][0-9]{1,2}[-/.]|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)[0-9]{2})"
+#: A country code and 7 to 15 digits in all, grouped in any way; a date after it is not part of it.
+INTERNATIONAL = rf"\+[1-9](?:(?:[ .()/-]{{1,3}}(?!{_DATED}))?[0-9]){{6,14}}{_END}"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+IBAN = rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?{_END}"
 ACCOUNT = rf"[0-9](?:[ -]?[0-9]){{12,18}}{_END}"
 SECRET = rf"[0-9A-Fa-f]{{32,64}}{_END}"
 #: Alternatives in order of precedence; none starts inside a word or number.
 PERSONAL = "(?<![0-9A-Za-z])(?:" + "|".join(
-    [EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, ACCOUNT, SECRET]) + ")"
+    [EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, INTERNATIONAL, IBAN, ACCOUNT, SECRET]) + ")"
 
 #: Days from 1900-01-01 to 2099-12-31: 73049 = 17 * 4297.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -129,6 +137,32 @@ def _account(text: Column, key: str) -> Column:
     return _replace_valid(text, valid, moved)
 
 
+def _iban_rest(text: Column) -> Column:
+    """The number, its first four characters moved to the end and letters read as 10 to 35, modulo 97."""
+    def add(rest: Column, sign: Column) -> Column:
+        return F.when(sign.between("0", "9"), rest * 10 + sign.try_cast("int")).otherwise(rest * 100 + F.ascii(sign) - 55) % 97
+
+    signs = F.concat(F.substr(text, F.lit(5)), F.substr(text, F.lit(1), F.lit(4)))
+    return F.aggregate(F.split(signs, ""), F.lit(0), add)
+
+
+def _iban(text: Column, key: str) -> Column:
+    """Permute the digits after the check digits, and make these fit again; country and letters stay."""
+    plain = lambda part: F.replace(part, F.lit(" "), F.lit(""))
+
+    def valid(part: Column) -> Column:
+        return F.when(plain(part).rlike("^[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}$") & (F.length(_digits(part)) >= 4),
+                      _iban_rest(plain(part)) == 1).otherwise(False)
+
+    def moved(part: Column) -> Column:
+        own = F.substr(_digits(part), F.lit(3))
+        new = _with(_permuted_digits(own, key), lambda d: _refilled(part, F.concat(F.lit("00"), d)))
+        return _with(new, lambda n: F.concat(F.substr(n, F.lit(1), F.lit(2)), F.lpad(
+            (98 - _iban_rest(plain(n))).cast("string"), 2, "0"), F.substr(n, F.lit(5))))
+
+    return _replace_valid(text, valid, moved)
+
+
 def _refilled(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced by ``digits``, punctuation kept."""
     def place(done: Column, i: Column) -> Column:
@@ -153,14 +187,13 @@ def _address(text: Column, key: str) -> Column:
 
 def _date(text: Column, key: str) -> Column:
     """The permuted date in the same order and punctuation, or null if no such day exists."""
-    year_first = F.substr(text, F.lit(5), F.lit(1)).isin("-", "/", ".")
-    part = lambda start, n: F.substr(text, F.lit(start), F.lit(n))
-    as_date = lambda y, m, d: F.concat_ws("-", y, m, d).try_cast("date")
-    day_first = as_date(part(7, 4), part(4, 2), part(1, 2))
+    parts, mark = F.split(text, "[-/.]"), F.regexp_extract(text, "[-/.]", 0)
+    year_first = F.length(parts[0]) == 4
+    as_date = lambda y, m, d: F.concat_ws("-", parts[y], F.lpad(parts[m], 2, "0"), F.lpad(parts[d], 2, "0")).try_cast("date")
+    day_first = as_date(2, 1, 0)
     order = F.when(year_first, "y").when(day_first.isNotNull(), "d").otherwise("m")
-    date = F.when(year_first, as_date(part(1, 4), part(6, 2), part(9, 2))) \
-        .otherwise(F.coalesce(day_first, as_date(part(7, 4), part(1, 2), part(4, 2))))
-    mark = F.when(year_first, part(5, 1)).otherwise(part(3, 1))
+    date = F.when(year_first, as_date(0, 1, 2)).otherwise(F.coalesce(day_first, as_date(2, 0, 1)))
+    short = F.length(text) < 10  # days and months without a leading zero
     low, high = DAY_HALVES
     number = F.datediff(date, F.lit(FIRST_DAY).cast("date")).cast("long")
     halves = _feistel(F.floor(number / high), number % high, (F.lit(low).cast("long"), F.lit(high).cast("long")),
@@ -168,7 +201,8 @@ def _date(text: Column, key: str) -> Column:
     new = _with(halves, lambda h: F.date_add(F.lit(FIRST_DAY).cast("date"), (h["l"] * high + h["r"]).cast("int")))
 
     def written(d: Column) -> Column:
-        y, m, n = (F.date_format(d, f) for f in ("yyyy", "MM", "dd"))
+        y = F.date_format(d, "yyyy")
+        m, n = (F.when(short, F.date_format(d, f)).otherwise(F.date_format(d, f * 2)) for f in "Md")
         return F.when(order == "y", F.concat(y, mark, m, mark, n)) \
             .when(order == "d", F.concat(n, mark, m, mark, y)).otherwise(F.concat(m, mark, n, mark, y))
 
@@ -179,7 +213,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digits = _digits(value)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     number = F.substr(value, F.length(country) + 1)
     secret = F.substr(_keyed(key, F.lit("secret"), F.lower(value)), F.lit(1), F.length(value))
     return F.when(F.contains(value, F.lit("@")), F.concat(
@@ -189,8 +223,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(YEAR_FIRST.replace(r"\2", r"\1")) | whole(YEAR_LAST.replace(r"\2", r"\1")),
               F.coalesce(_date(value, key), value)) \
         .when(whole(SOCIAL), _refilled(value, _permuted_digits(digits, key))) \
-        .when(whole(PHONE), F.concat(country, _refilled(number, _permuted_digits(
+        .when(whole(PHONE) | whole(INTERNATIONAL), F.concat(country, _refilled(number, _permuted_digits(
             _digits(number), key)))) \
+        .when(whole(IBAN), _iban(value, key)) \
         .when(whole(ACCOUNT), _account(value, key)) \
         .otherwise(F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
 

@@ -66,3 +66,33 @@ def test_only_numbers_with_a_right_check_digit_are_accounts(spark):
     assert replaced(spark, others) == others
     alone, dated, after = replaced(spark, ["4111 1111 1111 1111", "4111 1111 1111 1111 12/26", "77 4111 1111 1111 1111"])
     assert alone != "4111 1111 1111 1111" and dated == f"{alone} 12/26" and after == f"77 {alone}"
+
+
+def test_phone_numbers_of_any_grouping(spark):
+    values = ["+15551234567", "+1 555 123 4567", "+33 6 12 34 56 78", "+33612345678", "+44 (0)20 7946 0958", "+49 30/1234567",
+              "+33 6 12 34 56 78 2024-05-01"]
+    out = replaced(spark, values)
+    shape, digits = lambda v: re.sub(r"\d", "9", v), lambda v: re.sub(r"\D", "", v)
+    assert all(a != b and shape(a) == shape(b) for a, b in zip(values, out, strict=True))
+    assert digits(out[0]) == digits(out[1]) and digits(out[2]) == digits(out[3])
+    assert [o[:3] for o in out[2:6]] == ["+33", "+33", "+44", "+49"]
+    assert out[6] == f"{out[2]} {replaced(spark, ['2024-05-01'])[0]}"
+
+
+def test_international_account_numbers(spark):
+    values = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034 BANK",
+              "DE88370400440532013000"]
+    out = replaced(spark, values)
+    plain = [o.replace(" ", "").removesuffix("BANK") for o in out]
+    rest = lambda v: int("".join(str(int(c, 36)) for c in v[4:] + v[:4])) % 97
+    assert all(a != b for a, b in zip(values[:4], out[:4], strict=True)) and out[4] == values[4]
+    assert [rest(v) for v in plain[:4]] == [1] * 4 and plain[0] == plain[1]
+    assert out[2].startswith("GB") and out[2][5:9] == "WEST" and out[3].endswith(" BANK")
+
+
+def test_dates_with_short_parts_and_times(spark):
+    day, short, padded, timed, year_first = replaced(spark, ["1990-05-01", "1/5/1990", "01/05/1990", "1990-05-01T10:00", "1990-5-1"])
+    assert day != "1990-05-01" and timed == f"{day}T10:00"
+    year, month, date = day.split("-")
+    assert padded == f"{date}/{month}/{year}" and short == f"{int(date)}/{int(month)}/{year}"
+    assert year_first == f"{year}-{int(month)}-{int(date)}"
