@@ -6,7 +6,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
 from paddock.operators import drivers, inventory

@@ -5,7 +5,7 @@
 from datetime import datetime, timedelta
 
 import pytest
-from conftest import T0, api_rows, envelope, race
+from made_up_api import T0, api_rows, envelope, race
 
 from paddock import schemas
 from paddock.plans import queries as q

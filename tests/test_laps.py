@@ -4,7 +4,7 @@
 
 from paddock.plans.context import Derived
 
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 
 def timing(d):

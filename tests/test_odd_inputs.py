@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 from paddock.operators import responses
 from paddock.plans import api_jobs, queries

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paddock.operators import paging, responses
 from paddock.plans.context import Derived
 
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 
 def _derived(spark, rows):

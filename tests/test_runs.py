@@ -4,7 +4,7 @@
 
 import os
 
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 from paddock.operators.keys import PAGE_KEY, join_null_safe
 from paddock.plans.fetch_run import fetch_run

@@ -9,7 +9,7 @@ from paddock import schemas
 from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty
 from paddock.sinks.objects import export_objects, read_objects
 
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 
 def test_land_replaces_only_written_keys(spark):

@@ -3,7 +3,7 @@
 # The calendars, races and laps in this module are made up for the tests.
 
 import pytest
-from conftest import api_rows, envelope, race
+from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
 from paddock.sources.tables import Inputs
