@@ -6,16 +6,21 @@ and its companions, and returns one row per document (or per search result).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
+    alignment,
+    byte_bpe,
     decontamination,
     language_model,
     mixing,
     nearest,
     pseudonyms,
     quality,
+    ranked_search,
     simhash,
     substrings,
     toxicity,
@@ -29,6 +34,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> bytes:
+    """The content of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, TRIAL_KEY)
 
@@ -84,3 +95,20 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.digest(simhash.near_duplicates(_table(spark, folder, "documents")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level BPE tokens, and decoded from these again."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    return byte_bpe.digest(byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return alignment.digest(alignment.align(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                            _tokenizer("piece_bpe_32k.model")))
