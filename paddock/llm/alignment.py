@@ -38,7 +38,9 @@ PAIRS = 8_000_000
 #: Counts in one piece of a vector.
 BLOCK = 1 << 16
 #: Tokens aligned at once, and distinct pairs a task holds before it hands them on.
-GROUP_TOKENS, HELD = 2_000_000, 4_000_000
+GROUP_TOKENS, HELD = 100_000, 2_000_000
+#: Text bytes encoded at once.
+CHUNK = 1 << 18
 
 
 def byte_level_ranks(content: bytes) -> dict[bytes, int]:
@@ -132,7 +134,7 @@ class Sizes:
 def _tokenize(batches: Iterator[pa.RecordBatch], first: bytes, second: bytes) -> Iterator[pa.RecordBatch]:
     tokenizers = Tokenizers(first, second)
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, most=CHUNK):
             both = list(tokenizers.encode(part.column("text").to_pylist()))
             packed = [pa.array([np.array(ids[k], "<u4").tobytes() for ids in both], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *packed], ["doc_id", "a", "b"])

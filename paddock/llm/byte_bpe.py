@@ -32,7 +32,9 @@ FREE, IN_WORD, IN_NUMBER, IN_OTHER, PREFIXED, IN_WHITE, LAST, TWO = range(8)
 #: Letters that form a piece of their own with the apostrophe before them.
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters that one lane of the scan reads; pieces that the cache holds.
-LANE, CACHED = 512, 400_000
+LANE, CACHED = 512, 150_000
+#: Text bytes cut at once; bound the memory of a task.
+CHUNK = 1 << 18
 _CODEPOINTS = 0x110000
 
 
@@ -99,14 +101,16 @@ def _classes() -> np.ndarray:
     Unicode versions differ in their letters, so Python's own tables would not do.
     """
     import tiktoken
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, _CODEPOINTS)]))
     out = np.full(_CODEPOINTS + 1, OTHER, np.uint8)
     out[-1] = END
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
         single = tiktoken.Encoding("bytes", pat_str=pattern, special_tokens={},
                                    mergeable_ranks={bytes([b]): b for b in range(256)})
-        found = bytes(single.encode_ordinary(every)).decode().encode("utf-32-le")
-        out[np.frombuffer(found, np.uint32)] = kind
+        for low in range(0, _CODEPOINTS, 4096):
+            if not 0xD800 <= low < 0xE000:  # surrogates are no characters
+                some = "".join(map(chr, range(low, low + 4096)))
+                found = bytes(single.encode_ordinary(some)).decode().encode("utf-32-le")
+                out[np.frombuffer(found, np.uint32)] = kind
     return out
 
 
@@ -196,7 +200,7 @@ def _encode(batches: Iterator[pa.RecordBatch], lines: bytes) -> Iterator[pa.Reco
     ranks = read_ranks(lines)
     merger, size = PairMerger(ranks), TokenBytes(ranks).size
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, most=CHUNK):
             ids = merger.encode([text or "" for text in part.column("text").to_pylist()])
             ends = [np.cumsum(size[np.frombuffer(i, "<u4")]).astype("<u4").tobytes() for i in ids]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
