@@ -1,31 +1,40 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Candidates are dealt into blocks. Within a block each dimension has a list of
-the candidates sorted by their value in it. A search reads all lists in step,
+Each task cuts its candidates into blocks. In a block every dimension has a list
+of the candidates sorted by their value in it. A search reads all lists in step,
 from the end that its query's sign prefers, and scores what it meets in
 full. No unseen candidate can score above the sum of the values reached, so a
-query stops once this bound is below its k-th score. Queries are handled many
-at a time; the best of each block are merged by Spark.
+query stops once this bound is below its k-th score, which the task carries from
+block to block. The queries travel to the candidates, a bounded number in each
+pass, and Spark merges the best of every task; candidates are never shuffled.
 
 Odd input: vectors that are null, or hold a null or non-finite component, take
-no part; vectors of different lengths are never compared; a vector is not its
-own candidate; rows that repeat an id count once; ties go to the smaller id;
-with fewer than k candidates all are returned.
+no part; vectors of different lengths are never compared; a row is not its own
+candidate, but another row with its id is; ties go to the smaller id; with fewer
+than k candidates all are returned. Scores are exact whatever the size of the
+components; one outside the range of a long is given as the nearest long.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import fresh_folder
+
 TOP = 20
-#: Candidates and queries of one block; bound the memory of a task.
+#: Candidates of one block and queries handled at once; bound the memory of a task.
 BLOCK, QUERY_BLOCK = 16_384, 2_048
+#: Queries that one pass over the candidates carries to the executors.
+PASS = 65_536
 #: List entries read at first; each later step doubles the depth.
 FIRST_DEPTH = 64
-EXACT = 2.0 ** 53
+_NONE = np.iinfo(np.int64).max
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,52 +52,80 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores[kept].reshape(-1, k), ids[kept].reshape(-1, k)
 
 
-def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                     k: int = TOP) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's k best candidates; -inf where there are fewer."""
-    n, size = vectors.shape
-    order = np.argsort(vectors, axis=0)
-    ranked = np.take_along_axis(vectors, order, axis=0)
+class Block:
+    """Candidates of one length, and each dimension's list of them."""
+
+    def __init__(self, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray):
+        self.vectors, self.rows, self.ids = vectors, rows, ids
+        self.order = np.argsort(vectors, axis=0)
+        self.ranked = np.take_along_axis(vectors, self.order, axis=0)
+
+    def search(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
+        """Improve each query's k best ``scores`` and their ids ``found``, in place."""
+        k, n = scores.shape[1], len(self.ids)
+        seen, active = np.zeros(n, bool), np.arange(len(queries))
+        low, depth = 0, FIRST_DEPTH
+        while len(active):
+            high = min(depth, n)
+            # both ends of every list: each query needs one of them, by its sign
+            met = np.unique(np.concatenate([self.order[low:high].ravel(), self.order[n - high:n - low].ravel()]))
+            fresh = met[~seen[met]]
+            seen[fresh] = True
+            for at in range(0, len(fresh), 2048):
+                some = fresh[at:at + 2048]
+                new = queries[active] @ self.vectors[some].T
+                new[rows[active][:, None] == self.rows[some][None, :]] = -np.inf
+                both = np.hstack([scores[active], new])
+                names = np.hstack([found[active], np.broadcast_to(self.ids[some], new.shape)])
+                scores[active], found[active] = _best(both, names, k)
+            if high == n or seen.all():
+                break
+            q = queries[active]
+            bound = np.maximum(q, 0) @ self.ranked[n - high] + np.minimum(q, 0) @ self.ranked[high - 1]
+            active = active[scores[active].min(axis=1) <= bound]
+            low, depth = high, depth * 2
+
+
+def _stacked(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _search(batches: Iterator[pa.RecordBatch], queries: np.ndarray, rows: np.ndarray, ids: np.ndarray,
+            k: int) -> Iterator[pa.RecordBatch]:
+    """The k best of a task's candidates for every query."""
     scores = np.full((len(queries), k), -np.inf)
-    found = np.full((len(queries), k), np.iinfo(np.int64).max)
-    seen, active = np.zeros(n, bool), np.arange(len(queries))
-    low, depth = 0, FIRST_DEPTH
-    while len(active):
-        high = min(depth, n)
-        # both ends of every list: each query needs one of them, by its sign
-        met = np.unique(np.concatenate([order[low:high].ravel(), order[n - high:n - low].ravel()]))
-        fresh = met[~seen[met]]
-        seen[fresh] = True
-        for at in range(0, len(fresh), 2048):
-            some = fresh[at:at + 2048]
-            new = queries[active] @ vectors[some].T
-            new[query_ids[active][:, None] == ids[some][None, :]] = -np.inf
-            both = np.hstack([scores[active], new])
-            names = np.hstack([found[active], np.broadcast_to(ids[some], new.shape)])
-            scores[active], found[active] = _best(both, names, k)
-        if high == n or seen.all():
-            break
-        q = queries[active]
-        bound = np.maximum(q, 0) @ ranked[n - high] + np.minimum(q, 0) @ ranked[high - 1]
-        active = active[scores[active].min(axis=1) <= bound]
-        low, depth = high, depth * 2
-    return scores, found
-
-
-def _search_block(group: pd.DataFrame, k: int) -> pd.DataFrame:
-    out = []
-    for _, same in group.groupby(group["vector"].map(len)):
-        queries, rows = same[same["is_query"]], same[~same["is_query"]]
-        if not len(queries) or not len(rows):
-            continue
-        q, x = (np.stack(part["vector"].to_numpy()).astype(float) for part in (queries, rows))
-        if np.abs(q).sum(axis=1).max(initial=0) * np.abs(x).max(initial=0) >= EXACT:
-            raise ValueError("components are too large for exact scores")
-        scores, found = threshold_search(q, queries["id"].to_numpy(), x, rows["id"].to_numpy(), k)
-        real = np.isfinite(scores)
-        out.append(pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), real.sum(axis=1)),
-                                 "vec_id": found[real], "score": scores[real].astype(np.int64)}))
-    return pd.concat(out) if out else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
+    found = np.full((len(queries), k), _NONE)
+    weight = np.abs(queries).sum(axis=1).max(initial=0)
+
+    def meet(held: list[pa.RecordBatch]) -> None:
+        nonlocal scores
+        table = pa.Table.from_batches(held).combine_chunks()
+        vectors = _stacked(table.column("vector").combine_chunks())
+        exact = queries
+        if weight * np.abs(vectors).max(initial=0) >= 2.0 ** 53 or scores.dtype == object:
+            # too large for doubles, so Python's whole numbers take over in this task
+            whole = np.frompyfunc(int, 1, 1)
+            vectors, exact, scores = whole(vectors), whole(queries), scores.astype(object)
+        block = Block(vectors, table.column("row").to_numpy(), table.column("id").to_numpy())
+        for low in range(0, len(queries), QUERY_BLOCK):
+            part = slice(low, low + QUERY_BLOCK)
+            block.search(exact[part], rows[part], scores[part], found[part])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for low in range(0, batch.num_rows, BLOCK):
+            held.append(batch.slice(low, BLOCK))
+            if sum(b.num_rows for b in held) >= BLOCK:
+                meet(held)
+                held = []
+    if held:
+        meet(held)
+    real = scores > -np.inf
+    limit = np.iinfo(np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(v, real.sum(axis=1))) for v in (rows, ids)] +
+        [pa.array(found[real]), pa.array([min(max(int(s), limit.min), limit.max) for s in scores[real]], pa.int64())],
+        ["row", "query_id", "vec_id", "score"])
 
 
 def integer_vector(vector: Column, scale: int = 64) -> Column:
@@ -104,22 +141,24 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     ``vectors`` has vec_id and vector, whole numbers as doubles. Returns
     query_id, rank, vec_id and score.
     """
-    rows = vectors.where("vec_id is not null and vector is not null") \
-        .select(F.col("vec_id").cast("long").alias("id"), "vector", is_query.alias("is_query")) \
-        .dropDuplicates(["id"]).checkpoint()
-    n, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    blocks, query_blocks = n // BLOCK + 1, asked // QUERY_BLOCK + 1
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    query_block = F.pmod(F.xxhash64(F.col("id"), F.lit(1)), F.lit(query_blocks))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    pairs = rows.select("id", "vector", F.lit(False).alias("is_query"), block.alias("block"),
-                        every(query_blocks).alias("query_block")) \
-        .unionByName(rows.where("is_query").select("id", "vector", "is_query", every(blocks).alias("block"),
-                                                   query_block.alias("query_block")))
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        return _search_block(group, k)
-
-    found = pairs.groupBy("block", "query_block").applyInPandas(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    spark, path = vectors.sparkSession, f"{fresh_folder(vectors.sparkSession, 'top-k')}/rows"
+    vectors.where("vec_id is not null and size(vector) > 0") \
+        .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("id"), "vector",
+                F.size("vector").alias("length"), F.coalesce(is_query, F.lit(False)).alias("is_query")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    asked, found = rows.where("is_query"), []
+    for length, n in asked.groupBy("length").count().collect():
+        passes = n // PASS + 1
+        for part in range(passes):
+            chosen = (F.col("length") == length) & (F.pmod(F.xxhash64("row"), F.lit(passes)) == part)
+            queries = asked.where(chosen).select("row", "id", "vector").toArrow().combine_chunks()
+            if queries.num_rows:
+                search = partial(_search, queries=_stacked(queries.column("vector").combine_chunks()),
+                                 rows=queries.column("row").to_numpy(), ids=queries.column("id").to_numpy(), k=k)
+                found.append(rows.where(F.col("length") == length).select("row", "id", "vector")
+                             .mapInArrow(search, "row long, query_id long, vec_id long, score long"))
+    if not found:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    return reduce(DataFrame.unionByName, found).withColumn("rank", rank).where(F.col("rank") <= k) \
+        .select("query_id", "rank", "vec_id", "score")

@@ -55,14 +55,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = [fingerprint(text.as_py(), shingle) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())],
-                                         ["doc_id", "fingerprint"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("same"), pa.array(prints, pa.int64())],
+                                         ["doc_id", "same", "fingerprint"])
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every document."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
-        .mapInArrow(partial(_fingerprints, shingle=shingle), "doc_id long, fingerprint long")
+    """doc_id, ``same`` (a hash of the text) and fingerprint (the 64 bits as a signed long) of every document."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("same"), "text") \
+        .mapInArrow(partial(_fingerprints, shingle=shingle), "doc_id long, same long, fingerprint long")
 
 
 def _masks(bits: int, within: int) -> list[int]:
@@ -85,7 +85,9 @@ def _halves(value: Column) -> tuple[Column, Column]:
 def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """The ``group`` (its smallest member) of each distinct value of ``fingerprint``
     that has another within ``max_bits``, links chained."""
-    distinct = prints.select("fingerprint").distinct()
+    # each value becomes many, so few rows are worth many tasks
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     half = max_bits // 2
     balls = distinct.select("fingerprint", F.explode(_ball(F.col("fingerprint"), 64, half)).alias("variant"))
     # a ball holds few values, so this list is short whatever the data
@@ -109,14 +111,19 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .select("fingerprint", F.coalesce("root", "group").alias("group"))
 
 
-def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint and component_id, the smallest doc_id reachable, per document."""
+def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's fingerprint, and the group and smallest doc_id of each distinct fingerprint."""
     checkpoint_root(documents.sparkSession)
     prints = fingerprints(documents, shingle).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     groups = near_groups(classes, max_bits).checkpoint()
-    named = classes.join(groups, "fingerprint", "left") \
+    return prints, classes.join(groups, "fingerprint", "left") \
         .select("fingerprint", "first", F.coalesce("group", "fingerprint").alias("group"))
+
+
+def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """doc_id, fingerprint and component_id, the smallest doc_id reachable, per document."""
+    prints, named = _grouped(documents, shingle, max_bits)
     firsts = named.groupBy("group").agg(F.min("first").alias("component_id"))
     return prints.join(named.join(firsts, "group").select("fingerprint", "component_id"), "fingerprint", "left") \
         .select("doc_id", "fingerprint", "component_id")
@@ -128,8 +135,23 @@ def digest(result: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, all columns unchanged, that name their group."""
-    groups = near_duplicates(documents, shingle, max_bits)
-    spare = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_spare")).distinct()
-    kept = documents.join(spare, documents["doc_id"] == spare["_spare"], "left_anti")
-    return kept
+    """One document of each group, all columns unchanged: the one with the smallest doc_id.
+
+    A row is told by its doc_id and text together, so a text of its own stays
+    whatever happens to others with its doc_id. A null doc_id comes last. Of
+    rows equal in both, one stays.
+    """
+    prints, named = _grouped(documents, shingle, max_bits)
+    rows = prints.join(named.select("fingerprint", "group"), "fingerprint").groupBy("group", "doc_id", "same") \
+        .agg(F.count("*").alias("copies")).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "same")
+    first = rows.groupBy("group").agg(F.min(rank).alias("first"))
+    judged = rows.join(first, "group").select(F.col("doc_id").alias("_doc"), F.col("same").alias("_same"),
+                                              (rank == F.col("first")).alias("_stays"), F.col("copies").alias("_copies"))
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        return documents.join(keys, documents["doc_id"].cast("long").eqNullSafe(keys["_doc"])
+                              & (F.xxhash64(documents["text"]) == keys["_same"]), how)
+
+    repeated = among(judged.where("_stays and _copies > 1"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(judged.where("not _stays or _copies > 1"), "left_anti").unionByName(repeated)

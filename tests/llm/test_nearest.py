@@ -10,9 +10,10 @@ def test_equals_brute_force(spark, monkeypatch):
     rows = {i: (centres[i % 8] + rng.normal(scale=0.3, size=12)).round(1).tolist() for i in range(900)}
     rows |= {i: rows[i - 500] for i in range(900, 940)}  # ties
     odd = [(2000, None), (2020, [None, *rows[0][1:]]), (2040, [float("nan")] * 12), (2060, [float("inf")] * 12), (None, rows[1])]
-    table = spark.createDataFrame([*rows.items(), *odd, (0, rows[0])], "vec_id long, embedding array<double>")
-    monkeypatch.setattr(nearest, "BLOCK", 300)
+    table = spark.createDataFrame([*rows.items(), *odd], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest, "BLOCK", 100)
     monkeypatch.setattr(nearest, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(nearest, "PASS", 30)
     vectors = table.select("vec_id", nearest.integer_vector(F.col("embedding")).alias("vector"))
     found = {}
     for r in nearest.top_k(vectors, F.col("vec_id") % 20 == 0).collect():
@@ -29,3 +30,16 @@ def test_fewer_candidates_than_wanted(spark):
     rows = nearest.top_k(table, F.col("vec_id") % 20 == 0).collect()
     assert [tuple(r) for r in rows] == [(0, 1, 1, 2)]
     assert nearest.top_k(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_large_components_and_repeated_ids(spark):
+    """Every other row is a candidate, also one with the query's id, and large scores are exact."""
+    rows = [(0, [2e6, 1.0]), (1, [2e6, 3.0]), (1, [3e6, 1.0]), (2, [1.0, -1.0]), (0, [5.0, 5.0]), (3, [9e15, 9e15])]
+    table = spark.createDataFrame([(i, [64 * x for x in v]) for i, v in rows], "vec_id long, vector array<double>")
+    found = nearest.top_k(table, F.col("vec_id") % 20 == 0, k=4).collect()
+    limit, wanted = 2 ** 63 - 1, []
+    for at in (0, 4):
+        scores = sorted((-min(limit, sum(int(64 * x) * int(64 * y) for x, y in zip(rows[at][1], v))), i)
+                        for j, (i, v) in enumerate(rows) if j != at)
+        wanted += [(0, rank, i, -s) for rank, (s, i) in enumerate(scores[:4], 1)]
+    assert sorted(map(tuple, found)) == sorted(wanted)

@@ -54,6 +54,17 @@ def test_one_document_of_each_group_stays(documents, corpus):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_rows_with_repeated_and_null_ids(documents):
+    """Copies go and unique texts stay, whatever ids they share."""
+    text = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abcdefg"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (3, text["c"]), (3, text["c"]), (None, text["d"]), (None, text["d"]),
+            (None, text["e"]), (None, text["a"]), (4, text["f"]), (4, text["g"])]
+    kept = simhash.keep_one_per_group(documents([(i, t, "s") for i, t in rows])).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [
+        (text["a"], 1), (text["b"], 2), (text["c"], 3), (text["d"], None), (text["e"], None), (text["f"], 4), (text["g"], 4)]
+    assert simhash.keep_one_per_group(documents({})).count() == 0
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200), (None, 5)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
