@@ -1,14 +1,15 @@
 """A hidden Markov language model of the whole corpus, and its text scores.
 
-Frequent words are symbols of their own; every other word is a symbol of its
-ending, and the model multiplies in the word's share among the words of that
-class. Baum-Welch counts are gathered from all training documents, added up by
+Words are counted over all training documents. Those that make up at least one
+in ``OWN`` tokens are symbols of their own, so there are never more than that,
+however large the corpus. Every other word is a symbol of its ending, and the
+model multiplies in the word's share among the words of that class, from the
+table of all counts. Baum-Welch counts are gathered from all training documents, added up by
 Spark per symbol, and train the latent states. A text's score is the exact
 probability of its words and its end, by the scaled forward recursion.
 
-The list of frequent words and the starting parameters come from a bounded
-sample. All counts, of rare words too, and the trained parameters come from
-all training documents.
+Only the starting parameters come from a bounded sample. All counts and the
+trained parameters come from all training documents.
 
 Odd input: a null or empty text is one end token. Rows that repeat a doc_id
 are scored each; those equal in text get equal scores. A null doc_id is in no
@@ -31,18 +32,23 @@ from pyspark.sql import functions as F
 
 from paddock.llm.markov import Counts, HiddenMarkov
 from paddock.llm.sampling import fold, some_documents
+from paddock.session import checkpoint_root
 
 STATES = 8
 #: Passes of Baum-Welch over all training documents, after the seeded start.
 PASSES = 2
-#: Bounds of the sample: documents, and words with a symbol of their own.
-SAMPLE, FREQUENT = 4_000, 60_000
+#: A word with a symbol of its own is at least one in so many training tokens.
+OWN = 500_000
+#: Documents that the starting parameters are made from.
+SAMPLE = 4_000
 SEED_SEQUENCES, SEED_ROUNDS = 3_000, 12
 CLASSES = 64
 #: Training sequences are cut to this many tokens; scored ones are not.
 TRAIN_LENGTH = 512
 #: Tokens handled at once.
 GROUP_TOKENS = 500_000
+#: Distinct words that a counting task holds.
+HELD = 300_000
 FOLDS = 10
 SMOOTHING = 0.1
 END = 0
@@ -78,9 +84,9 @@ def word_class(word: bytes) -> int:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
-    """Each text as symbols of two bytes, so that later passes split no words."""
+    """Each text as symbols of four bytes, so that later passes split no words."""
     for batch in batches:
-        coded = [symbols.encode(tokens_of(text.as_py())).astype(np.uint16).tobytes() for text in batch.column("text")]
+        coded = [symbols.encode(tokens_of(text.as_py())).astype(np.uint32).tobytes() for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "same", "learn")),
                                           pa.array(coded, pa.binary())], ["doc_id", "same", "learn", "coded"])
 
@@ -90,7 +96,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         low, size, coded = 0, 0, []
         for i, text in enumerate(batch.column("coded")):
-            coded.append(np.frombuffer(text.as_buffer(), np.uint16).astype(np.int64))
+            coded.append(np.frombuffer(text.as_buffer(), np.uint32).astype(np.int64))
             size += len(coded[-1])
             if size >= GROUP_TOKENS or i == batch.num_rows - 1:
                 yield batch.slice(low, i + 1 - low), coded
@@ -119,18 +125,23 @@ def _expect(batches: Iterator[pa.RecordBatch], model: HiddenMarkov) -> Iterator[
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's words and their uses, handed on whenever ``HELD`` are known."""
+    counts: Counter = Counter()
+    row = lambda: pa.RecordBatch.from_arrays(
+        [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
     for batch in batches:
-        counts: Counter = Counter()
         for text in batch.column("text"):
             counts.update(tokens_of(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                         ["word", "n"])
+            if len(counts) >= HELD:
+                yield row()
+                counts.clear()
+    yield row()
 
 
 def _sequences(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coded = _cut([symbols.encode(tokens_of(text.as_py())) for text in batch.column("text")])
-        yield pa.RecordBatch.from_arrays([pa.array([s.astype(np.uint16).tobytes() for s in coded], pa.binary())], ["coded"])
+        yield pa.RecordBatch.from_arrays([pa.array([s.astype(np.uint32).tobytes() for s in coded], pa.binary())], ["coded"])
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
@@ -144,8 +155,8 @@ def _rare_words(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator
             uses.extend(own.values())
         at = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(at) for c in ("doc_id", "same", "learn")), pa.array(rare, pa.binary()),
-             pa.array(uses, pa.int64())], ["doc_id", "same", "learn", "word", "n"])
+            [*(batch.column(c).take(at) for c in ("doc_id", "same")), pa.array(rare, pa.binary()),
+             pa.array(uses, pa.int64())], ["doc_id", "same", "word", "n"])
 
 
 @dataclass
@@ -185,13 +196,16 @@ def fit_and_score(documents: DataFrame, learn: Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .withColumn("learn", F.coalesce(learn, F.lit(False))).withColumn("same", F.xxhash64("text"))
-    sample = some_documents(texts.where("learn"), SAMPLE).select("text").checkpoint()
-    frequent = sample.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow().column("word").to_pylist()
-    symbols = Symbols(frequent)
-    seeds = sample.mapInArrow(partial(_sequences, symbols=symbols), "coded binary") \
+    checkpoint_root(documents.sparkSession)
+    counts = texts.where("learn").select("text").mapInArrow(_word_counts, "word binary, n long") \
+        .groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+    documents_learnt = texts.where("learn").count()
+    words, distinct_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    frequent = counts.where(F.col("c") * OWN >= words).toArrow()
+    symbols = Symbols(frequent.column("word").to_pylist())
+    seeds = some_documents(texts.where("learn"), SAMPLE).select("text").mapInArrow(partial(_sequences, symbols=symbols), "coded binary") \
         .orderBy(F.xxhash64("coded")).limit(SEED_SEQUENCES).toArrow().column("coded")
-    seeds = [np.frombuffer(s.as_py(), np.uint16).astype(np.int64) for s in seeds]
+    seeds = [np.frombuffer(s.as_py(), np.uint32).astype(np.int64) for s in seeds]
     model = HiddenMarkov.seeded(seeds, symbols.size, STATES, SEED_ROUNDS)
 
     encoded = texts.mapInArrow(partial(_encode, symbols=symbols),
@@ -209,18 +223,18 @@ def fit_and_score(documents: DataFrame, learn: Column) -> DataFrame:
         uses = uses[:symbols.size]
         model = HiddenMarkov.from_counts(Counts(rows[symbols.size], rows[symbols.size + 1:], rows[:symbols.size]), uses)
 
-    rare = texts.mapInArrow(partial(_rare_words, symbols=symbols),
-                            "doc_id long, same long, learn boolean, word binary, n long")
-    counts = rare.groupBy("word").agg(F.sum(F.when(F.col("learn"), F.col("n")).otherwise(0)).alias("c")).checkpoint()
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
     ending = F.crc32(F.substring("word", -3, 3)) % CLASSES  # as word_class
-    for row in counts.where("c > 0").groupBy(ending.alias("class")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect():
+    for row in counts.where(F.col("c") * OWN < words).groupBy(ending.alias("class")) \
+            .agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect():
         tokens[row["class"]], distinct[row["class"]] = row["c"], row["v"]
-    fitted = LanguageModel(symbols, model, uses, np.log10(tokens + SMOOTHING * (distinct + 1)), int(uses.sum()),
-                           int((uses[:symbols.first_class] > 0).sum() + distinct.sum()))
+    fitted = LanguageModel(symbols, model, uses, np.log10(tokens + SMOOTHING * (distinct + 1)), words + documents_learnt,
+                           distinct_words + bool(documents_learnt))
 
     # what the rare words of a text add; texts that repeat in one id are summed together here
-    added = rare.join(counts, "word").groupBy("doc_id", "same").agg(
+    rare = texts.select("doc_id", "same", "text").mapInArrow(partial(_rare_words, symbols=symbols),
+                                                             "doc_id long, same long, word binary, n long")
+    added = rare.join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0))).groupBy("doc_id", "same").agg(
         F.sum(F.col("n") * F.log10(F.col("c") + SMOOTHING)).alias("log10"), F.sum("n").alias("n"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("seen")) \
         .withColumnsRenamed({"doc_id": "_id", "same": "_same"})

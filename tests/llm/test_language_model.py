@@ -4,6 +4,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from paddock.llm import language_model
 from paddock.llm.markov import HiddenMarkov
@@ -51,7 +52,7 @@ def test_classes_of_words_agree_between_python_and_sql(spark):
 
 
 def test_counts_base_and_repeated_rows(documents, corpus, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    monkeypatch.setattr(language_model, "OWN", 200)
     rows = [(i, t, "s") for i, t in corpus.items()] + [(7, corpus[7], "s"), (7, "other words", "s"), (None, corpus[8], "s")]
     out = language_model.digest(language_model.fit_and_score(documents(rows), ~language_model.held_out())).collect()
     assert len(out) == len(rows)
@@ -65,6 +66,24 @@ def test_counts_base_and_repeated_rows(documents, corpus, monkeypatch):
     assert {r["train_tokens"] for r in out} == {n}
 
 
+def test_frequent_words_outside_the_sample_have_state_probabilities(documents, monkeypatch):
+    """Two kinds of text with words of their own: the sample sees two documents, the model knows both kinds."""
+    monkeypatch.setattr(language_model, "SAMPLE", 2)
+    monkeypatch.setattr(language_model, "PASSES", 12)
+    kinds = [[f"{kind}{i}" for i in range(20)] for kind in "ab"]
+    rng = np.random.default_rng(4)
+    rows = {i: " ".join(rng.choice(kinds[i % 2], 40)) for i in range(400)}
+    rows |= {1000: " ".join(kinds[0]), 1001: " ".join(kinds[1]), 1002: " ".join(w for pair in zip(*kinds) for w in pair)}
+    scored = language_model.fit_and_score(documents(rows), F.col("doc_id") < 1000)
+    per_word = {r["doc_id"]: (r["score"] - r["base_score"]) / r["n_tokens"] for r in scored.where("doc_id >= 1000").collect()}
+    # a text of one kind is likelier than its words alone, one that mixes them is not
+    assert min(per_word[1000], per_word[1001]) > 0.15 and per_word[1002] < 0.05
+
+
+def test_empty_table(documents):
+    assert language_model.digest(language_model.fit_and_score(documents({}), ~language_model.held_out())).count() == 0
+
+
 def test_scores_add_up_to_a_probability_and_beat_single_words(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     scored = language_model.digest(language_model.fit_and_score(table, ~language_model.held_out()))
