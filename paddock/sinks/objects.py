@@ -2,23 +2,21 @@
 
 Spark's file writers name their files ``part-*``; the lake layout needs
 ``bronze/.../{dataset}.json``. A Python data source writer runs on the
-executors and writes each row's text to ``{root}/{object_key}`` through a
-hidden temporary file and an atomic replace, so a retried task rewrites the
-same object and a reader never sees half a document. ``root`` must be a
-folder every executor can reach (a shared or mounted file system).
+executors and writes each row's text to ``{root}/{object_key}``. Objects appear
+whole, so a retried task rewrites the same object and a reader never sees half
+a document. ``root`` is a folder that every executor can reach, or a bucket.
 """
 
 from __future__ import annotations
 
-import os
-import re
 import sys
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from paddock.sinks import files
+
 FORMAT = "lake_objects"
 
 
@@ -29,20 +27,12 @@ class _Written(WriterCommitMessage):
 
 class _ObjectWriter(DataSourceWriter):
     def __init__(self, root: str):
-        self.root = root.removeprefix("file:")
-        if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", self.root):
-            raise ValueError(f"objects are written to a mounted folder, not to {root}")
+        self.files = files.Files(root)
 
     def write(self, iterator):
         count = 0
         for row in iterator:
-            path = os.path.join(self.root, row["object_key"])
-            folder, name = os.path.split(path)
-            os.makedirs(folder, exist_ok=True)
-            tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "w", encoding="utf-8") as out:
-                out.write(row["document"])
-            os.replace(tmp, path)
+            self.files.write(row["object_key"], row["document"].encode())
             count += 1
         return _Written(count)
 
@@ -72,6 +62,7 @@ def export_objects(docs: DataFrame, root: str) -> None:
     """Write ``docs`` (object_key, document) as one UTF-8 object per row."""
     spark = docs.sparkSession
     ship_by_value(__name__)
+    ship_by_value(files.__name__)
     spark.dataSource.register(LakeObjects)
     docs.select("object_key", "document").write.format(FORMAT).option("root", root).mode(
         "append").save()
