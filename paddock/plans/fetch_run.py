@@ -24,6 +24,7 @@ from paddock.plans.context import Derived
 from paddock.plans.reports import DEFAULT_BASE_URL
 from paddock.session import checkpoint_root
 from paddock.sinks.lake import read_or_empty
+from paddock.sources.shared_budget import SharedBudget
 
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -96,3 +97,25 @@ def fetch_run(work_keys: DataFrame, published: DataFrame, fetch: Fetch, path: st
     lengths = pages.of("results").expected_laps.where(F.col("status") == "ok")
     pages.request(races.where(F.col("dataset") == "laps").join(lengths, RACE_KEY, "left_semi"), "laps")
     return pages.report()
+
+
+def shared_budget_run(work_keys: DataFrame, published: DataFrame, budget: SharedBudget, path: str,
+                      prepare: Fetch = lambda requests: requests, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """A whole fetch whose workers share one request budget; returns a row per request made.
+
+    ``prepare`` may add columns that the budget's ``ask`` needs. ``started_s`` counts
+    from the first request.
+    """
+    spark = work_keys.sparkSession
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        # answers that a stopped run wrote down but did not add to the table yet are among these
+        written = read_or_empty(spark, path, schemas.API_PAGES).select("page_id")
+        return budget.fetch(prepare(requests).checkpoint()).join(written, "page_id", "left_anti")
+
+    fetch_run(work_keys, published, fetch, path, base_url)
+    made = budget.answers(spark)
+    started = F.unix_micros("fetched_at")
+    first = made.agg(F.min(started)).first()[0] or 0
+    return made.select(*PAGE_KEY, F.col("attempt").alias("answer"), "page_id", "status",
+                       ((started - F.lit(first)) / 1e6).alias("started_s"))

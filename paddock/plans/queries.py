@@ -437,3 +437,9 @@ def ingest_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all jobs twice on a fresh lake and compare their statuses."""
     from paddock.plans import ingest
     return ingest.rerun_report(Inputs(spark, data_dir), _lake(spark))
+
+
+def lake_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one lake version per year of fetches and list what each holds."""
+    from paddock.plans import lake_versions
+    return lake_versions.yearly_versions(Inputs(spark, data_dir), _lake(spark))
