@@ -107,11 +107,8 @@ def race_strategy(matched: DataFrame, stops: DataFrame, laps: DataFrame) -> Data
                        F.coalesce("stints", none).alias("stints"))
 
 
-def clock_seconds(text: Column) -> Column:
-    """Seconds of ``h:m:s``, ``m:s`` or ``s`` text with an optional fraction, else null.
-
-    Summed as decimals, so ``1:31.042`` gives the double nearest 91.042.
-    """
+def _clock_total(text: Column) -> Column:
+    """``h:m:s``, ``m:s`` or ``s`` text with an optional fraction as decimal seconds, else null."""
     pattern = r"^(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+(?:\.[0-9]+)?)$"
 
     def part(group: int, type_name: str) -> Column:
@@ -119,7 +116,17 @@ def clock_seconds(text: Column) -> Column:
         return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast(type_name))
 
     total = part(1, "decimal(9,0)") * 3600 + part(2, "decimal(9,0)") * 60 + part(3, "decimal(18,9)")
-    return F.when(text.rlike(pattern), total.cast("double"))
+    return F.when(text.rlike(pattern), total)
+
+
+def clock_seconds(text: Column) -> Column:
+    """Seconds of clock text. Summed as decimals, so ``1:31.042`` gives the double nearest 91.042."""
+    return _clock_total(text).cast("double")
+
+
+def clock_millis(text: Column) -> Column:
+    """Whole milliseconds of clock text; further digits are dropped."""
+    return (_clock_total(F.regexp_replace(text, r"(\.[0-9]{3})[0-9]+$", "$1")) * 1000).cast("bigint")
 
 
 # --- weather and tyres -----------------------------------------------------------

@@ -197,6 +197,13 @@ class Derived:
     def merged_laps(self) -> DataFrame:
         return laps.merged_laps(self.fragments, self.bad_lap_requests)
 
+    @cached_property
+    def whole_races_laps(self) -> DataFrame:
+        """The merged laps of the races that have a laps document."""
+        whole = join_null_safe(self.lap_completeness.where(F.col("status") == "complete"),
+                               self.race_header.where(F.col("ok")), RACE_KEY, "left_semi")
+        return join_null_safe(self.merged_laps, whole, RACE_KEY, "left_semi")
+
     @cached_property
     def race_header(self) -> DataFrame:
         return self._m(laps.race_header(documents.current_docs(self.pages("laps"), "laps"), self.expected_laps))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import documents, drivers, inventory, laps, paging, responses, sessions
-from paddock.operators.keys import RACE_KEY, join_null_safe
+from paddock.operators import documents, drivers, inventory, laps, paging, race_pace, responses, sessions, standings
+from paddock.operators.keys import RACE_KEY
 from paddock.plans.context import Derived
 from paddock.sinks.lake import land, read_or_empty
 from paddock.sources import lake
@@ -300,15 +300,30 @@ def race_strategy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of timed laps to a fresh lake and read it back."""
     d, root = derived(spark, data_dir), f"{_lake(spark)}/race_laps"
-    whole = join_null_safe(d.lap_completeness.where(F.col("status") == "complete"),
-                           d.race_header.where(F.col("ok")), RACE_KEY, "left_semi")
-    rows = drivers.race_lap_table(join_null_safe(d.merged_laps, whole, RACE_KEY, "left_semi"),
+    rows = drivers.race_lap_table(d.whole_races_laps,
                                   documents.pit_stop_rows(d.pages("pit_stops")), d.matched_drivers,
                                   d.inputs.session_laps, d.inputs.weather_samples)
     land(rows, root, ["series_id", "season"])
     return read_or_empty(spark, root, rows.schema).select(*rows.columns)
 
 
+def race_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_pace.race_gaps(derived(spark, data_dir).whole_races_laps)
+
+
+def pit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = derived(spark, data_dir)
+    return race_pace.pit_loss(d.whole_races_laps, documents.pit_stop_rows(d.pages("pit_stops")))
+
+
+def season_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.season_standings(result_rows(spark, data_dir))
+
+
+def driver_strength_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.driver_strength(result_rows(spark, data_dir))
+
+
 def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.field_inventory(Inputs(spark, data_dir).api_pages)
 
