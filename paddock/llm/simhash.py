@@ -87,7 +87,7 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     that has another within ``max_bits``, links chained."""
     # each value becomes many, so few rows are worth many tasks
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = prints.select("fingerprint").distinct().repartition(tasks)
     half = max_bits // 2
     balls = distinct.select("fingerprint", F.explode(_ball(F.col("fingerprint"), 64, half)).alias("variant"))
     # a ball holds few values, so this list is short whatever the data
