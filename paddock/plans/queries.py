@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.operators import documents, drivers, inventory, laps, paging, race_pace, responses, sessions, standings
 from paddock.operators.keys import RACE_KEY
 from paddock.plans.context import Derived
-from paddock.sinks.lake import land, read_or_empty
+from paddock.sinks.lake import read_or_empty, replace_table
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
@@ -303,7 +303,7 @@ def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = drivers.race_lap_table(d.whole_races_laps,
                                   documents.pit_stop_rows(d.pages("pit_stops")), d.matched_drivers,
                                   d.inputs.session_laps, d.inputs.weather_samples)
-    land(rows, root, ["series_id", "season"])
+    replace_table(rows, root, ["series_id", "season"])
     return read_or_empty(spark, root, rows.schema).select(*rows.columns)
 
 

@@ -24,6 +24,12 @@ def land(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parque
         writer.format(fmt).save(path)
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Make ``df`` all that ``path`` holds; keys that it lacks are gone."""
+    _rebalanced(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *partition_cols).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType,
                   fmt: str = "parquet") -> DataFrame:
     """The table at ``path`` with ``schema``, or no rows if nothing was written."""

@@ -42,7 +42,7 @@ class WaitingPages:
         schema = StructType([*schemas.API_PAGES.fields]).add("batch", LongType())
         rows = read_or_empty(self.spark, self.root, schema).where(F.col("batch") < batch_id)
         newest = rows.join(seasons, SEASON_KEY, "left_semi").groupBy(*SEASON_KEY).agg(F.max("batch").alias("batch"))
-        return rows.join(F.broadcast(newest), [*SEASON_KEY, "batch"], "left_semi").select(*schemas.API_PAGES.fieldNames())
+        return rows.join(newest, [*SEASON_KEY, "batch"], "left_semi").select(*schemas.API_PAGES.fieldNames())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.hint("rebalance", *SEASON_KEY).write.mode("overwrite").option(

@@ -6,12 +6,19 @@ import json
 import tempfile
 
 from paddock import schemas
-from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty
+from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty, replace_table
 from paddock.sinks.objects import export_objects, read_objects
 
 from made_up_api import api_rows, envelope, race
 
 
+def test_a_replaced_table_keeps_no_old_season(spark, tmp_path):
+    rows = spark.createDataFrame([("s1", 2020, 1), ("s1", 2021, 2)], "series_id string, season int, lap int")
+    for kept in (rows, rows.where("season = 2021")):
+        replace_table(kept, f"{tmp_path}/t", ["series_id", "season"])
+    assert [r["season"] for r in read_or_empty(spark, f"{tmp_path}/t", rows.schema).collect()] == [2021]
+
+
 def test_land_replaces_only_written_keys(spark):
     path = tempfile.mkdtemp(prefix="paddock-test-") + "/t"
     a = spark.createDataFrame([("s1", 2020, 0, 1), ("s1", 2021, 0, 2)], "series_id string, season int, page_offset bigint, page_id bigint")
