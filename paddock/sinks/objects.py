@@ -28,6 +28,7 @@ class _Written(WriterCommitMessage):
 class _ObjectWriter(DataSourceWriter):
     def __init__(self, root: str):
         self.files = files.Files(root)
+        self.files.open()
 
     def write(self, iterator):
         count = 0
