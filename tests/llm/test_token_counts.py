@@ -1,4 +1,8 @@
-from paddock.llm.token_counts import TokenRollup, net_change
+import os
+
+from tokenizers import Tokenizer
+
+from paddock.llm.token_counts import TokenRollup, count_tokens, net_change
 
 SCHEMA = "doc_id long, source string, lang string, version string, tokens long"
 
@@ -16,3 +20,12 @@ def test_signed_batches_count_once(spark, tmp_path):
     revise_and_delete.selectExpr("*", "'three' AS batch", "'lost' AS attempt").write.mode("append").parquet(rollup.changes)
     totals = {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in rollup.totals().collect()}
     assert totals == {("a", None): (2, 13), (None, None): (1, 0)}
+
+
+def test_counts_equal_those_of_another_library(documents):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = {1: "It's a test, isn't it?  Yes", 2: None, 3: "", 4: "naïve 日本語 🙂\n\n", 5: "long " * 30_000}
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = count_tokens(documents(texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), "v1").collect()
+    assert {r["doc_id"]: r["tokens"] for r in rows} == {i: len(other.encode(t or "").ids) for i, t in texts.items()}
+    assert {r["version"] for r in rows} == {"v1"}
