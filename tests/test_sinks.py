@@ -6,6 +6,7 @@ import json
 import tempfile
 
 from paddock import schemas
+from paddock.plans.session_jobs import publish_weather, read_weather_documents
 from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty, replace_table
 from paddock.sinks.objects import export_objects, read_objects
 
@@ -30,6 +31,17 @@ def test_land_replaces_only_written_keys(spark):
     assert got == [("s1", 2020, 0, 1), ("s1", 2021, 0, 3), ("s1", 2021, 100, 4)]
 
 
+def test_weather_documents_share_a_folder_per_season(spark, tmp_path):
+    schema = "session_id long, series_id string, season int, status string, note string"
+    write = lambda *rows: publish_weather(spark.createDataFrame(rows, schema), str(tmp_path))
+    write((1, "s1", 2024, "published", "old"), (2, "s1", 2024, "published", None), (3, "s1", 2025, "published", "é"))
+    write((1, "s1", 2024, "published", "new"), (4, "s1", 2024, "published", "later"))
+    stored = read_weather_documents(spark, str(tmp_path), spark.createDataFrame([], schema).drop("status").schema)
+    assert sorted((r.session_id, r.season, r.note) for r in stored.collect()) == [
+        (1, 2024, "new"), (2, 2024, None), (3, 2025, "é"), (4, 2024, "later")]
+    assert {f.parent.name for f in tmp_path.rglob("*.json")} == {"season=2024", "season=2025"}
+
+
 def test_publish_absent_never_replaces(spark):
     path = tempfile.mkdtemp(prefix="paddock-test-") + "/docs"
     schema = "k string, season int, v string"
