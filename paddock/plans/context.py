@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import documents, drivers, laps, paging, responses, targets
 from paddock.operators.keys import RACE_KEY, TARGET_KEY, join_null_safe
+from paddock.session import checkpoint_root, stored
 from paddock.sources import lake
 from paddock.sources.tables import Inputs
 
@@ -41,7 +42,6 @@ class Derived:
         """
         if not self.materialize:
             return df
-        from paddock.session import checkpoint_root
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
@@ -63,10 +63,12 @@ class Derived:
         """Current copies of one dataset; no other dataset's bodies are parsed or moved.
 
         Materialised: choosing the copies again for each use takes twice as long.
+        Stored by column, so that page plans and coverage checks read no bodies.
         """
         if dataset not in self._pages:
             rows = responses.classify(self.api.where(F.col("dataset") == dataset))
-            self._pages[dataset] = self._m(responses.current_pages(rows))
+            pages = responses.current_pages(rows)
+            self._pages[dataset] = stored(pages) if self.materialize else pages
         return self._pages[dataset]
 
     def meta(self, dataset: str) -> DataFrame:
