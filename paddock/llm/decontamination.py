@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import stored
+
 WINDOW = 13
 #: Benchmark bytes that one pass over the documents carries to the executors.
 PASS_BYTES = 16 << 20
@@ -126,7 +128,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                                  f"{kinds}, n_words long, spans array<array<long>>, items array<string>")
         if parts > 1:  # put this part's finds aside, under a name of their own
             found = found.withColumnsRenamed({"spans": f"_spans{part}", "items": f"_items{part}"})
-            found = found.drop("n_words") if part < parts - 1 else found
+            # written, so that tasks hold the patterns of one pass at a time
+            found = stored(found.drop("n_words") if part < parts - 1 else found)
     if parts > 1:
         found = found.withColumns({"spans": _merged(F.concat(*(f"_spans{i}" for i in range(parts)))),
                                    "items": F.array_distinct(F.concat(*(f"_items{i}" for i in range(parts))))})

@@ -37,12 +37,16 @@ INTERNATIONAL = rf"\+[1-9](?:(?:[ .()/-]{{1,3}}(?!{_DATED}))?[0-9]){{6,14}}{_END
 #: Country codes of one and two digits; all others have three.
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 IBAN = rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?{_END}"
-ACCOUNT = rf"[0-9](?:[ -]?[0-9]){{12,18}}{_END}"
+#: 13 to 19 digits in groups of two or more: single digits with spaces between are tables, not accounts.
+ACCOUNT = rf"[0-9](?:(?:(?<=[0-9]{{2}})[ -](?=[0-9]{{2}}))?[0-9]){{12,18}}{_END}"
 SECRET = rf"[0-9A-Fa-f]{{32,64}}{_END}"
 #: Alternatives in order of precedence; none starts inside a word or number.
 PERSONAL = "(?<![0-9A-Za-z])(?:" + "|".join(
     [EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, INTERNATIONAL, IBAN, ACCOUNT, SECRET]) + ")"
 
+#: Characters of the shortest account number.
+SHORTEST = 13
+
 #: Days from 1900-01-01 to 2099-12-31: 73049 = 17 * 4297.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 
@@ -115,7 +119,7 @@ def _replace_valid(text: Column, valid, replace) -> Column:
     def runs(end: Column) -> Column:
         start = F.concat(F.array(F.lit(1)), F.transform(end, lambda e: e + 2))
         return F.flatten(F.transform(end, lambda e: F.transform(
-            F.filter(start, lambda s: s <= e), lambda s: F.struct((e - s + 1).alias("n"), (-s).alias("from")))))
+            F.filter(start, lambda s: s <= e + 1 - SHORTEST), lambda s: F.struct((e - s + 1).alias("n"), (-s).alias("from")))))
 
     part = lambda run: F.substr(text, -run["from"], run["n"])
     best = F.array_max(F.filter(_with(ends(groups), runs), lambda run: valid(part(run))))
@@ -127,7 +131,7 @@ def _replace_valid(text: Column, valid, replace) -> Column:
 def _account(text: Column, key: str) -> Column:
     """Permute all but the check digit of a valid number, and make that one fit again."""
     def valid(part: Column) -> Column:
-        return F.when(F.length(_digits(part)).between(13, 19), _passes_luhn(_digits(part))).otherwise(False)
+        return _with(_digits(part), lambda d: F.when(F.length(d).between(SHORTEST, 19), _passes_luhn(d)).otherwise(False))
 
     def moved(part: Column) -> Column:
         digits = _digits(part)
@@ -185,6 +189,27 @@ def _address(text: Column, key: str) -> Column:
                                                      for side in "lr" for high in (True, False))))
 
 
+def _social(text: Column, key: str) -> Column:
+    """Another social security number; one that is never given out stays.
+
+    No part of a number is all zeros, and none begins with 666.
+    """
+    parts = F.transform(F.split(text, "-"), lambda p: p.cast("long"))
+    sizes = F.lit(998).cast("long"), F.lit(99 * 9999).cast("long")
+
+    def moved(p: Column) -> Column:
+        area = p[0] - F.when(p[0] > 666, 2).otherwise(1)
+        return F.when((p[0] != 666) & F.forall(p, lambda n: n > 0),
+                      _feistel(area, (p[1] - 1) * 9999 + p[2] - 1, sizes, key, F.lit("social")))
+
+    def written(h: Column) -> Column:
+        area = h["l"] + F.when(h["l"] >= 665, 2).otherwise(1)
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), width, "0") for n, width in (
+            (area, 3), (F.floor(h["r"] / 9999) + 1, 2), (h["r"] % 9999 + 1, 4))))
+
+    return _with(_with(parts, moved), lambda h: F.when(h.isNull(), text).otherwise(written(h)))
+
+
 def _date(text: Column, key: str) -> Column:
     """The permuted date in the same order and punctuation, or null if no such day exists."""
     parts, mark = F.split(text, "[-/.]"), F.regexp_extract(text, "[-/.]", 0)
@@ -212,7 +237,6 @@ def _date(text: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    digits = _digits(value)
     country = F.regexp_extract(value, COUNTRY, 0)
     number = F.substr(value, F.length(country) + 1)
     secret = F.substr(_keyed(key, F.lit("secret"), F.lower(value)), F.lit(1), F.length(value))
@@ -222,7 +246,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(ADDRESS), _address(value, key)) \
         .when(whole(YEAR_FIRST.replace(r"\2", r"\1")) | whole(YEAR_LAST.replace(r"\2", r"\1")),
               F.coalesce(_date(value, key), value)) \
-        .when(whole(SOCIAL), _refilled(value, _permuted_digits(digits, key))) \
+        .when(whole(SOCIAL), _social(value, key)) \
         .when(whole(PHONE) | whole(INTERNATIONAL), F.concat(country, _refilled(number, _permuted_digits(
             _digits(number), key)))) \
         .when(whole(IBAN), _iban(value, key)) \

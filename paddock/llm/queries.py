@@ -7,6 +7,7 @@ and its companions, and returns one row per document (or per search result).
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,11 @@ def _tokenizer(name: str) -> bytes:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The key that the session names; without one, a known key and a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can undo pseudonyms made with the trial key", stacklevel=2)
+    return key or TRIAL_KEY
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 import datetime
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm import pseudonyms
+from paddock.llm.queries import pseudonym_key
 
 
 def replaced(spark, values, key="key"):
@@ -96,3 +99,31 @@ def test_dates_with_short_parts_and_times(spark):
     year, month, date = day.split("-")
     assert padded == f"{date}/{month}/{year}" and short == f"{int(date)}/{int(month)}/{year}"
     assert year_first == f"{year}-{int(month)}-{int(date)}"
+
+
+def test_social_security_numbers_stay_valid_and_never_collide(spark):
+    never = ["000-12-3456", "666-12-3456", "123-00-4567", "123-45-0000"]
+    given = [f"{a:03}-{g:02}-{n:04}" for a in (1, 665, 667, 999) for g in (1, 50, 99) for n in range(1, 9999, 909)]
+    out = replaced(spark, never + given)
+    assert out[:4] == never and len(set(out[4:])) == len(given)
+    assert all(re.fullmatch("(?!000|666)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}", v) for v in out[4:])
+    assert sum(a == b for a, b in zip(given, out[4:], strict=True)) == 0
+
+
+def test_long_tables_of_digits_are_left_alone(spark):
+    table = "1 0 " * 250_000
+    began = time.monotonic()
+    assert replaced(spark, [table, table + "4111 1111 1111 1111 5"])[0] == table
+    assert time.monotonic() - began < 60
+
+
+def test_a_missing_key_is_reported(spark):
+    with pytest.warns(UserWarning, match="pseudonymKey is not set"):
+        pseudonym_key(spark)
+
+
+def test_empty_table_and_other_columns(spark):
+    table = spark.createDataFrame([(1, "10.20.30.40", "10.20.30.40")], "value int, text string, digits string")
+    row = pseudonyms.pseudonymise(table, "key").first()
+    assert row["digits"] == "10.20.30.40" != row["text"] and row["value"] == 1
+    assert pseudonyms.pseudonymise(table.where("false"), "key").collect() == []
