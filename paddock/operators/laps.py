@@ -144,11 +144,12 @@ def lap_completeness(judged: DataFrame, laps: DataFrame) -> DataFrame:
                         n_missing.cast("int").alias("n_missing"), status.alias("status"))
 
 
-def merged_laps(frags: DataFrame, bad: DataFrame) -> DataFrame:
+def merged_laps(frags: DataFrame, bad: DataFrame | None = None) -> DataFrame:
     """Per request and lap number, the timings of all its fragments in
-    served order; nothing is deduplicated."""
+    served order; nothing is deduplicated. Requests in ``bad`` are left out."""
     n = int_text(F.col("number"), "int")
-    numbered = readable(frags.where(F.col("number").isNotNull()), bad).withColumn("lap_number", n)
+    numbered = frags.where(F.col("number").isNotNull()).withColumn("lap_number", n)
+    numbered = readable(numbered, bad) if bad is not None else numbered
     grouped = numbered.groupBy(*RACE_KEY, "lap_number").agg(
         F.sort_array(F.collect_list(F.struct("page_offset", "pos", "Timings"))).alias("parts"))
     return grouped.select(*RACE_KEY, "lap_number", F.col("lap_number").cast("string").alias("number"),

@@ -7,7 +7,7 @@ from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
 from paddock.sources.tables import Inputs
-from paddock.streaming.laps_stream import LapsStream
+from paddock.streaming.laps_stream import TYPES, LapsStream, Page, complete_race
 from paddock.streaming.raw_landing import RawLanding, run_raw_landing
 
 
@@ -25,29 +25,58 @@ def inputs(spark, tmp_path):
     return Inputs(spark, str(tmp_path))
 
 
+def pages_of_a_race():
+    """Calendar, results and the first of two lap pages; the second lap page."""
+    return [{"page_id": 1, "dataset": "calendar", "body": envelope([race("1")], total="1")},
+            {"page_id": 2, "dataset": "results", "body": envelope([race(Results=[{"laps": "2"}])], total="1")},
+            {"page_id": 3, "dataset": "laps", "body": envelope([race(Laps=[lap("1")])], total="2", limit="1")}], [
+            {"page_id": 5, "dataset": "laps", "page_offset": 1,
+             "body": envelope([race(Laps=[lap("2")])], total="2", limit="1", offset="1")}]
+
+
 def test_races_are_published_once_complete_whatever_is_replayed(spark, inputs, tmp_path):
-    stream = LapsStream(inputs, f"{tmp_path}/lake")
-    first = api_rows(spark, [
-        {"page_id": 1, "dataset": "calendar", "body": envelope([race("1")], total="1")},
-        {"page_id": 2, "dataset": "results", "body": envelope([race(Results=[{"laps": "2"}])], total="1")},
-        {"page_id": 3, "dataset": "laps", "body": envelope([race(Laps=[lap("1")])], total="2", limit="1")}])
-    other_season = api_rows(spark, [{"page_id": 4, "dataset": "calendar", "season": 2025, "body": envelope([race("1")], total="1")}])
-    rest = api_rows(spark, [{"page_id": 5, "dataset": "laps", "page_offset": 1,
-                             "body": envelope([race(Laps=[lap("2")])], total="2", limit="1", offset="1")}])
-    late = api_rows(spark, [{"page_id": 6, "dataset": "laps", "body": envelope([race(Laps=[lap("1", "late")])], total="1")}])
-
-    stream.process(first, 0)
-    stream.process(other_season, 1)
-    assert stream.results().count() == 0
-    # Batch 2 is stopped halfway through writing the waiting pages, then replayed.
-    first.limit(1).write.partitionBy("series_id", "season").parquet(f"{stream.waiting.root}/batch=2")
-    for batch_id, batch in ((2, rest), (2, rest), (3, late)):
-        stream.process(batch, batch_id)
+    source, checkpoint = f"{tmp_path}/in", f"{tmp_path}/checkpoint"
+    first, rest = pages_of_a_race()
+    no_race_yet = [{"page_id": 4, "dataset": "calendar", "season": 2025, "body": envelope([race("1", circuit="other")], total="1")}]
+    late = [{"page_id": 6, "dataset": "laps", "body": envelope([race(Laps=[lap("1", "late")])], total="1")}]
+    for rows, races in ((first, 0), (no_race_yet, 0), (rest, 1), (late, 1)):
+        api_rows(spark, rows).write.mode("append").parquet(source)
+        stream = LapsStream(inputs, f"{tmp_path}/lake")  # a new process that continues from the checkpoint
+        stream.run(source, checkpoint)
         published = stream.results().collect()
-        assert [(r.season, r.circuit_id, r.total_laps) for r in published] == [(2024, "c1", 2)]
-        assert [(x.number, [t.driverId for t in x.Timings]) for x in published[0].laps] == [("1", ["d"]), ("2", ["d"])]
-    waiting = stream.waiting.read(first.select("series_id", "season").distinct(), 4)
-    assert sorted(r.page_id for r in waiting.collect()) == [1, 2]
+        assert [(r.season, r.circuit_id, r.total_laps) for r in published] == [(2024, "c1", 2)] * races
+    assert [(x.number, [t.driverId for t in x.Timings]) for x in published[0].laps] == [("1", ["d"]), ("2", ["d"])]
+    pages = spark.read.parquet(f"{tmp_path}/lake/complete_pages").where("batch = 2").drop("batch")
+    pages = spark.createDataFrame(pages.collect(), pages.schema)
+    stream.publish(pages, 2)
+    assert stream.results().collect() == published
+
+
+def facts(dataset, offset=0, round_="1", **fields):
+    empty = {"bigint": 0, "boolean": False, "array<int>": [], "string": None}
+    page = Page(**{name: empty[kind] for name, kind in TYPES.items()})
+    usual = {"valid": True, "readable": True, "whole_header": True, "total": 1, "echo_limit": 100}
+    return page._replace(dataset=dataset, page_offset=offset, round=round_, **usual | fields)
+
+
+@pytest.mark.parametrize("change, complete", [
+    ({}, True),
+    ({"numbers": [1, 1, 2, 3]}, True),  # a lap split over two fragments
+    ({"numbers": [1, 3]}, False),  # a missing lap
+    ({"numbers": [1, 2, 3, 4]}, False),  # a lap too many
+    ({"readable": False}, False),
+    ({"valid": False}, False),
+    ({"whole_header": False}, False),
+    ({"total": 101}, False),  # a second page is still to come
+    ({"total": 2**62, "echo_limit": 1}, False),
+    ({"page_offset": 100}, False),  # no first page
+    ({"round": "2"}, False)])
+def test_when_a_race_is_complete(change, complete):
+    calendar = [facts("calendar", 0, "", listed=False), facts("calendar", 30, "", listed=True, race_round="1"),
+                facts("calendar", 60, "", listed=True, race_round="2")]
+    lap_page = facts("laps", numbers=[1, 2, 3])._replace(**change)
+    race_ = complete_race([*calendar, facts("results", numbers=[3, 2]), lap_page])
+    assert (race_ and race_[:2]) == (("1", 3) if complete else None)
 
 
 def test_landing_keeps_the_latest_body_and_every_failure(spark, tmp_path):
