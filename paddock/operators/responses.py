@@ -109,22 +109,25 @@ def invalid_page_metadata(classified: DataFrame) -> DataFrame:
 
 # --- current copies ------------------------------------------------------------
 
-def current_pages(classified: DataFrame) -> DataFrame:
+def current_pages(classified: DataFrame, keys: list[str] = PAGE_KEY) -> DataFrame:
     """One row per page with a successful copy: the latest copy's id, body and
-    paging fields, how many copies there were and whether they all agree."""
+    paging fields, how many copies there were and whether they all agree.
+
+    ``keys`` may hold further columns that follow from the page.
+    """
     ok = successful(classified)
     order = F.struct("fetched_at", "page_id")
     latest = F.struct(
         F.col("page_id"), F.col("body"), F.col("fetched_at"),
         F.col("probe")["MRData"].alias("mrdata"))
-    agg = ok.groupBy(*PAGE_KEY).agg(
+    agg = ok.groupBy(*keys).agg(
         F.max_by(latest, order).alias("cur"),
         F.count(F.lit(1)).alias("copies"),
         (F.min("body") == F.max("body")).alias("same_body"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
-    return agg.select(*PAGE_KEY, F.col("cur.page_id").alias("page_id"),
+    return agg.select(*keys, F.col("cur.page_id").alias("page_id"),
                       "copies", "same_body", F.col("cur.body").alias("body"),
                       F.col("cur.fetched_at").alias("fetched_at"),
                       F.col("cur.mrdata").alias("mrdata"),
