@@ -19,7 +19,7 @@ from paddock import schemas
 from paddock.functions.documents import to_document
 from paddock.functions.values import int_text
 from paddock.operators.documents import first_race_of
-from paddock.operators.keys import RACE_KEY, join_null_safe
+from paddock.operators.keys import PAGE_KEY, RACE_KEY, join_null_safe
 
 _BLOCK = 4096
 
@@ -321,3 +321,9 @@ FROM res GROUP BY ALL
 
 def page_plan_sql() -> str:
     return "WITH " + _laps_sql_base() + " SELECT * FROM plan"
+
+
+def stored_pages_sql() -> str:
+    from paddock.operators.responses import COMBINE_PAGES_SQL
+    same = " AND ".join(f"c.{k} IS NOT DISTINCT FROM p.{k}" for k in PAGE_KEY)
+    return f"SELECT c.* FROM ({COMBINE_PAGES_SQL}) c WHERE EXISTS (SELECT 1 FROM ({page_plan_sql()}) p WHERE {same})"

@@ -458,3 +458,16 @@ def lake_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one lake version per year of fetches and list what each holds."""
     from paddock.plans import lake_versions
     return lake_versions.yearly_versions(Inputs(spark, data_dir), _lake(spark))
+
+
+def stored_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all fetched rows by page and list the current copies that page plans need."""
+    import uuid
+
+    from paddock.operators.keys import PAGE_KEY
+    from paddock.sources.page_store import PageStore
+    inputs = Inputs(spark, data_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = PageStore(spark, f"{_lake(spark)}/pages", f"pages_{uuid.uuid4().hex[:12]}", buckets)
+    store.add(inputs.api_pages)
+    return store.planned().select(*PAGE_KEY, "page_id", "copies", "same_body")

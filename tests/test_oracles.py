@@ -32,6 +32,7 @@ CASES = {
     "tyre_preview": sessions.TYRE_PREVIEW_SQL,
     "lap_completeness": laps.lap_completeness_sql(), "missing_laps": laps.missing_laps_sql(),
     "expected_laps": laps.expected_laps_sql(), "page_plan": laps.page_plan_sql(),
+    "stored_pages_job": laps.stored_pages_sql(),
 }
 
 
