@@ -6,6 +6,7 @@ import pytest
 from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
+from paddock.plans.api_jobs import run_laps_job
 from paddock.sources.tables import Inputs
 from paddock.streaming.laps_stream import TYPES, LapsStream, Page, complete_race
 from paddock.streaming.raw_landing import RawLanding, run_raw_landing
@@ -52,6 +53,16 @@ def test_races_are_published_once_complete_whatever_is_replayed(spark, inputs, t
     assert stream.results().collect() == published
 
 
+def test_stream_publishes_what_the_batch_job_does(spark, data_root, tmp_path):
+    tables = Inputs(spark, f"{data_root}/odd")
+    stream = LapsStream(tables, f"{tmp_path}/stream")
+    tables.api_pages.repartition(3).write.parquet(f"{tmp_path}/in")
+    stream.run(f"{tmp_path}/in", f"{tmp_path}/checkpoint", files_per_batch=2)
+    job = run_laps_job(tables, f"{tmp_path}/job", fail_fast=False).where("status = 'published'")
+    rows = [sorted(map(str, df.select(*stream.results().columns).collect())) for df in (stream.results(), job)]
+    assert rows[0] == rows[1] and rows[0]
+
+
 def facts(dataset, offset=0, round_="1", **fields):
     empty = {"bigint": 0, "boolean": False, "array<int>": [], "string": None}
     page = Page(**{name: empty[kind] for name, kind in TYPES.items()})
