@@ -132,3 +132,8 @@ def test_weather_matches_a_search_per_lap(spark, data_root):
         before = [s for s in samples.get(session, ()) if start is not None and s[0] <= start]
         expected[session, seq] = max(before)[1] if before else None
     assert {(r.session_id, r.seq): r.sample_seq for r in queries.lap_weather(spark, folder).collect()} == expected
+
+
+def test_a_task_holds_no_second_table_of_its_laps(spark, folder):
+    plan = queries.lap_weather(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
