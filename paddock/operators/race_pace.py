@@ -46,7 +46,8 @@ def pit_loss(merged: DataFrame, stops: DataFrame) -> DataFrame:
     marks = stopped.select(*DRIVER_KEY, F.explode(F.array(
         F.struct("lap", F.lit(True).alias("pits")), F.struct((F.col("lap") + 1).alias("lap"), F.lit(False).alias("pits")))).alias("m"))
     marks = marks.groupBy(*DRIVER_KEY, "m.lap").agg(F.bool_or("m.pits").alias("pits"))
-    laps = join_null_safe(lap_times(merged).where("lap <> 1"), marks, [*DRIVER_KEY, "lap"], "left")
+    # merge: the files' compressed size makes the marks look small enough to send whole through the driver
+    laps = join_null_safe(lap_times(merged).where("lap <> 1"), marks.hint("merge"), [*DRIVER_KEY, "lap"], "left")
 
     driver = Window.partitionBy(*DRIVER_KEY)
     pits, after = F.coalesce("pits", F.lit(False)), driver.orderBy("lap")

@@ -47,6 +47,12 @@ def test_pit_loss_equals_a_plain_count(spark):
     assert [tuple(r) for r in pit_loss(merged(spark, laps), stops).collect()] == [("c1", len(losses), median(losses))]
 
 
+def test_pit_marks_are_not_sent_whole_to_every_task(spark):
+    stops = spark.createDataFrame([(*RACE, "a", "5")], STOPS)
+    plan = pit_loss(merged(spark, {5: [("a", "1:30")]}), stops)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_standings_keep_absent_drivers_and_count_missing_rounds(spark):
     rows = [("1", "a", "1", "25"), ("1", "b", "2", " 18.5 "), ("1", None, "3", "15"), ("03", "b", "1", "25"), ("3", "b", "2", "26"),
             ("3", "c", "4", "1e3"), ("x", "a", "1", "25"), ("10", "a", "1", "8.5"), ("10", "c", "x", "1234567")]
