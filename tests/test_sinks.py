@@ -3,10 +3,14 @@
 # All rows, documents and names in this module are made up for the tests.
 
 import json
+import sys
 import tempfile
 
+from pyspark import cloudpickle
+
 from paddock import schemas
 from paddock.plans.session_jobs import publish_weather, read_weather_documents
+from paddock.sinks import objects
 from paddock.sinks.lake import Staging, land, publish_absent, read_or_empty, replace_table
 from paddock.sinks.objects import export_objects, read_objects
 
@@ -95,3 +99,23 @@ def test_objects_at_exact_keys(spark):
     got = {r.object_key: r.document for r in read_objects(spark, root).collect()}
     assert set(got) == {"bronze/laps/s/2024/c/1/laps.json", "bronze/calendar/s/2024/calendar_100.json"}
     assert json.loads(got["bronze/laps/s/2024/c/1/laps.json"]) == {"a": None, "b": "São"}
+
+
+class _Measured(objects._ObjectWriter):
+    """Writes how many bytes of documents the task held at most."""
+
+    def write(self, iterator):
+        import pyarrow as pa
+        most = max(pa.total_allocated_bytes() for _ in iterator)
+        self.files.write("most", str(most).encode())
+        return objects._Written(0)
+
+
+def test_a_writer_holds_few_documents_at_once(spark, tmp_path, monkeypatch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    monkeypatch.setattr(objects, "_ObjectWriter", _Measured)
+    before = spark.conf.get(objects.BATCH)
+    docs = spark.range(0, 640, 1, 1).selectExpr("string(id) AS object_key", "repeat('x', 100000) AS document")
+    objects.export_objects(docs, str(tmp_path))
+    assert int((tmp_path / "most").read_text()) < 16_000_000
+    assert spark.conf.get(objects.BATCH) == before
