@@ -3,12 +3,13 @@
 An API's rate limit holds for all workers together, and a 429 tells all of them to
 wait. When a request may start thus depends on the answer to the one before,
 whoever made it. So the workers, tasks of one barrier stage, take turns: the one
-whose turn it is makes a few requests, then tells all others when the next may
-start. The worker with the most open pages goes next.
+whose turn it is makes some requests, then tells all others when the next may
+start. Handing over takes about a second, so each round of turns is twice as long
+as the one before.
 
-Every answer is written to a journal, a file each, before another request is
-made. A run that stops at any point and is started again makes only the requests
-that are still open. An API asked every two seconds gives at most 43,200 files a day.
+Every answer is written to a journal before another request is made, as a line of
+the worker's file (in a store, whose objects cannot grow, as an object). A run that
+stops at any point and is started again makes only the requests that are still open.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import hashlib
 import json
 import sys
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import islice
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -30,7 +33,7 @@ from paddock.sinks import files
 from paddock.sinks.lake import read_or_empty
 from paddock.streaming import api_pages
 
-#: Requests that a worker makes in one turn.
+#: Pages that a worker asks for in its first turn.
 TURN = 50
 
 
@@ -78,42 +81,67 @@ class SharedBudget:
 
     def answers(self, spark) -> DataFrame:
         """All answers so far, as fetched-pages rows; ``attempt`` numbers those of a page."""
-        return read_or_empty(spark, self.journal, schemas.API_PAGES, "json")
+        # a line that a stop cut off is read as nulls
+        return read_or_empty(spark, self.journal, schemas.API_PAGES, "json").where(F.col("page_id").isNotNull())
 
     def _pause(self, status: int | None) -> float:
         return self.pause_after_429_s if status == 429 else self.pause_s
 
-    def _serve(self, request: dict, free_at: float, store: files.Files) -> tuple[float, bool]:
+    def _serve(self, request: dict, free_at: float, store: files.Files, name: str) -> tuple[float, bool]:
         """Make one request; when the next may start, and whether this page needs another."""
         started = self.clock.wait_until(free_at)
         answer = request["answered"] + 1
         got = self.ask(request, answer)
         row = {c: request[c] for c in PAGE_KEY} | {c: got[c] for c in ("page_id", "status", "body", "error")}
         row |= {"run_id": 0, "attempt": answer, "fetched_at": datetime.fromtimestamp(started, timezone.utc).isoformat()}
-        name = hashlib.sha256(json.dumps([request[c] for c in PAGE_KEY] + [answer]).encode()).hexdigest()
-        store.write(f"{name}.json", json.dumps(row).encode())
+        alone = hashlib.sha256(json.dumps([request[c] for c in PAGE_KEY] + [answer]).encode()).hexdigest()
+        store.append(name, json.dumps(row | {"good": bool(got["good"])}).encode(), f"{alone}.json")
         request["answered"] = answer
         return started + self._pause(got["status"]), not got["good"] and answer < request["attempts"]
 
-    def _work(self, batches, free_at: float):
+    def _open(self, batches, store: files.Files, name: str) -> tuple[Iterator[dict], float]:
+        """The requests without those that this task answered before it was run again, and when the next may start."""
+        known, free_at = {}, 0.0
+        for line in store.lines(name):
+            try:
+                row = json.loads(line)
+            except ValueError:  # cut off
+                continue
+            known[tuple(row[c] for c in PAGE_KEY)] = row["attempt"], row["good"]
+            free_at = max(free_at, datetime.fromisoformat(row["fetched_at"]).timestamp() + self._pause(row["status"]))
+        if known:
+            store.append(name, b"", name)  # what follows starts on a line of its own
+
+        def requests():
+            for request in (r for batch in batches for r in batch.to_pylist()):
+                answered, good = known.get(tuple(request[c] for c in PAGE_KEY), (request["answered"], False))
+                if not good and answered < request["attempts"]:
+                    yield request | {"answered": answered}
+        return requests(), free_at
+
+    def _work(self, batches, free_at: float, run: str):
         import pyarrow as pa
         from pyspark import BarrierTaskContext
         context, store = BarrierTaskContext.get(), files.Files(self.journal)
-        mine = [request for batch in batches for request in batch.to_pylist()]
-        me, made = context.partitionId(), 0
+        me, made, turn, over = context.partitionId(), 0, 0, False
+        name = f"{run}-{me}.json"
+        mine, earlier = self._open(batches, store, name)
+        free_at = max(free_at, earlier)
         while True:
-            news = [json.loads(m) for m in context.allGather(json.dumps([free_at, len(mine)]))]
-            free_at, most = max(n[0] for n in news), max(n[1] for n in news)
-            if not most:
+            news = [json.loads(m) for m in context.allGather(json.dumps([free_at, over]))]
+            free_at = max(n[0] for n in news)
+            if all(n[1] for n in news):
                 break
-            if [n[1] for n in news].index(most) == me:
-                for _ in range(TURN):
-                    if not mine:
-                        break
-                    free_at, again = self._serve(mine[-1], free_at, store)
-                    made += 1
-                    if not again:
-                        mine.pop()
+            if turn % len(news) == me and not over:
+                pages = TURN * 2 ** (turn // len(news))
+                asked = 0
+                for asked, request in enumerate(islice(mine, pages), 1):
+                    again = True
+                    while again:
+                        free_at, again = self._serve(request, free_at, store, name)
+                        made += 1
+                over = asked < pages
+            turn += 1
         yield pa.RecordBatch.from_arrays([pa.array([made], pa.int64())], ["made"])
 
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -134,5 +162,6 @@ class SharedBudget:
         open_ = join_null_safe(requests, past, PAGE_KEY, "left").withColumns(
             {"answered": F.coalesce("answered", F.lit(0)), "attempts": limit}
         ).where("done is not true and answered < attempts")
-        open_.repartition(self.workers).mapInArrow(lambda batches: self._work(batches, free_at), "made long", barrier=True).collect()
+        run = uuid.uuid4().hex
+        open_.repartition(self.workers).mapInArrow(lambda batches: self._work(batches, free_at, run), "made long", barrier=True).collect()
         return join_null_safe(self.answers(spark), requests, PAGE_KEY, "left_semi")

@@ -1,13 +1,16 @@
 """Workers that share one request budget, with a made-up API and a clock that does not wait."""
 
+import json
 import sys
 
 import made_up_api
+import pyarrow as pa
 import pytest
 from made_up_api import envelope, race
 from pyspark import cloudpickle
 
 from paddock.operators.keys import PAGE_KEY
+from paddock.sinks.files import Files
 from paddock.sources import shared_budget
 from paddock.sources.shared_budget import Live, SharedBudget, SimulatedClock
 
@@ -53,3 +56,21 @@ def test_all_workers_keep_one_pace_and_go_on_after_a_stop(spark, requests, tmp_p
         gap = (following["fetched_at"] - one["fetched_at"]).total_seconds()
         assert gap >= (30 if one["status"] == 429 else 2)
     assert budget(stops_at_page_20).fetch(requests).count() == len(rows)  # nothing is open any more
+
+
+def test_a_worker_keeps_one_file_and_goes_on_after_a_line_cut_off(spark, requests, tmp_path):
+    journal = tmp_path / "journal"
+    budget = SharedBudget(Live(answers), str(journal), SimulatedClock(), attempts=2)
+    rows = budget.fetch(requests).count()
+    files = sorted(journal.iterdir())
+    assert len(files) <= budget.workers < rows
+
+    store, name = Files(str(journal)), files[0].name
+    done = {json.loads(line)["round"] for line in store.lines(name)}
+    with open(files[0], "ab") as file:
+        file.write(b'{"dataset": "results", "page')
+    assert done and budget.answers(spark).count() == rows
+    batches = pa.Table.from_pylist([r.asDict() | {"answered": 0, "attempts": 2} for r in requests.collect()]).to_batches()
+    for _ in range(2):  # as a task does that runs again
+        still_open, free_at = budget._open(batches, store, name)
+        assert {r["round"] for r in still_open} == {str(i) for i in range(40)} - done and free_at > 0
