@@ -122,8 +122,7 @@ def pit_stops_status(d: Derived) -> DataFrame:
 def landed_pages(d: Derived, dataset: str, status: DataFrame) -> DataFrame:
     """Every planned page body of the landed keys."""
     landed = status.where(F.col("status") == "landed").select(*RACE_KEY)
-    pages = documents.at_planned_offsets(d.pages(dataset), d.plan_of(dataset))
-    return pages.join(landed, RACE_KEY, "left_semi").select(*LANDED_PAGE_COLUMNS)
+    return d.pages(dataset).where("planned").join(landed, RACE_KEY, "left_semi").select(*LANDED_PAGE_COLUMNS)
 
 
 def child_job(d: Derived, dataset: str, lake_root: str | None = None) -> DataFrame:

@@ -300,7 +300,7 @@ def race_strategy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_lap_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of timed laps to a fresh lake and read it back."""
     d, root = derived(spark, data_dir), f"{_lake(spark)}/race_laps"
-    rows = drivers.race_lap_table(d.whole_races_laps,
+    rows = drivers.race_lap_table(d.fragments, d.whole_races,
                                   documents.pit_stop_rows(d.pages("pit_stops")), d.matched_drivers,
                                   d.inputs.session_laps, d.inputs.weather_samples)
     replace_table(rows, root, ["series_id", "season"])

@@ -9,8 +9,10 @@ import pytest
 from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
-from paddock.operators import drivers, inventory
+from paddock.operators import documents, drivers, inventory
 from paddock.plans import queries
+from paddock.plans.context import Derived
+from paddock.sources.tables import Inputs
 
 START = datetime(2024, 3, 1, 12)
 NAN = float("nan")
@@ -93,6 +95,14 @@ def test_lap_table_keeps_every_timing_once(spark, folder):
     assert all(r.lap_time_s is None for r in rows if r.driver_id == "bo")
 
 
+def test_lap_table_moves_timings_only_to_their_race(spark, folder):
+    d = Derived(Inputs(spark, folder))
+    stops = documents.pit_stop_rows(d.pages("pit_stops"))
+    rows = drivers.race_lap_table(d.fragments, d.whole_races, stops, d.matched_drivers, d.inputs.session_laps, d.inputs.weather_samples)
+    single_timings, _, _ = rows._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "Generate" in single_timings and "Join" not in single_timings
+
+
 def test_tyre_wear_ignores_how_fast_a_stint_is(spark):
     rows = []
     for stint, base in ((1.0, 80.0), (2.0, 95.0)):

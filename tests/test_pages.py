@@ -111,3 +111,18 @@ def test_unwrap_strict_errors(spark):
                    (3, None, None, "missing Races"), (4, None, None, "not json"),
                    (6, 0, "9", None), (6, 1, "3", None)]
     assert F is not None
+
+
+def test_pages_know_whether_their_request_needs_them(spark):
+    """The first page sets where a request starts, its step and its end; the rest is not needed."""
+    pages = {"1": ("0", "2", "5", [0, 1, 2, 4, 5, 6]), "2": ("3", "2", "6", [0, 3, 4, 5, 7]), "3": ("0", "0", "5", [0, 1]),
+             "4": ("0", "2", "0", [0, 2]), "5": ("0", "2", "5", [2])}
+    rows = [{"page_id": 100 * int(r) + o, "dataset": "laps", "round": r, "page_offset": o,
+             "body": envelope([race()], total=total, offset=start, limit=limit)}
+            for r, (start, limit, total, offsets) in pages.items() for o in offsets]
+    found = responses.request_pages(responses.classify(api_rows(spark, rows)))
+    planned = {(r["round"], r["page_offset"]) for r in found.where("planned").collect()}
+    assert planned == {("1", 0), ("1", 2), ("1", 4), ("2", 3), ("2", 5), ("4", 0)}
+    assert found.count() == len(rows)
+    before_moving = found._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Scan" in before_moving and "Aggregate" not in before_moving and "Sort" not in before_moving
