@@ -58,7 +58,18 @@ class VersionedTables:
         """A table as it was in ``version``, or is now; no rows if it was never written."""
         manifests = [m for m in self.history() if version in (None, m["version"])]
         table = manifests[-1]["tables"].get(name) if manifests else None
-        if table is None:
-            return self.spark.createDataFrame([], schema)
+        return self._rows(table, table["folders"]) if table else self.spark.createDataFrame([], schema)
+
+    def additions(self, name: str) -> list[tuple[int, DataFrame]]:
+        """For each version that wrote to a table, the version and the rows it wrote."""
+        found, known = [], set()
+        for manifest in self.history():
+            table = manifest["tables"].get(name, {"folders": []})
+            if new := [f for f in table["folders"] if f not in known]:
+                found.append((manifest["version"], self._rows(table, new)))
+                known.update(new)
+        return found
+
+    def _rows(self, table: dict, folders: list[str]) -> DataFrame:
         written = self.spark.read.schema(StructType.fromJson(json.loads(table["schema"])))
-        return reduce(DataFrame.unionByName, (written.parquet(f"{self.root}/{f}") for f in table["folders"]))
+        return reduce(DataFrame.unionByName, (written.parquet(f"{self.root}/{f}") for f in folders))

@@ -8,6 +8,7 @@ import pytest
 from made_up_api import api_rows, envelope, race
 
 from paddock import schemas
+from paddock.plans import api_jobs
 from paddock.plans.lake_versions import LapsVersions, yearly_versions
 from paddock.sinks.files import Files
 from paddock.sinks.versions import VersionedTables
@@ -55,3 +56,26 @@ def test_a_race_moves_from_saved_pages_to_its_document(spark, tmp_path):
         rows = yearly_versions(inputs, root).collect()
         assert {(r["version"], r["circuit_id"], r["state"], r["items"]) for r in rows} == wanted and len(rows) == 3
     assert LapsVersions(inputs, root).documents(2024).count() == 0
+
+
+def test_only_races_with_new_pages_are_judged_again(spark, tmp_path, monkeypatch):
+    first = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    page = lambda i, circuit: {"page_id": i, "dataset": "laps", "circuit_id": circuit, "round": circuit[1], "body": envelope([race()], total="1")}
+    result = lambda i, circuit: page(i, circuit) | {"dataset": "results", "body": envelope([race(Results=[{"laps": "1"}])], total="1")}
+    rows = api_rows(spark, [{"page_id": 1, "dataset": "calendar", "body": envelope([race("1"), race("2", "c2")], total="2")},
+                            result(2, "c1"), page(3, "c1"), result(4, "c2"), page(5, "c2"), page(6, "c2")])
+    targets = [(i, "s1", "laps", c, 2024, 2024, None, True, first) for i, c in enumerate(("c1", "c2"))]
+    spark.createDataFrame(targets, schemas.INGEST_TARGETS).write.parquet(f"{tmp_path}/ingest_targets.parquet")
+    judged, status = [], api_jobs.laps_status
+
+    def watched(d, fail_fast):
+        judged.append({r["circuit_id"] for r in d.open_races.api.collect()})
+        return status(d, fail_fast=fail_fast)
+
+    monkeypatch.setattr(api_jobs, "laps_status", watched)
+    lake = LapsVersions(Inputs(spark, str(tmp_path)), f"{tmp_path}/lake")
+    for version, last in enumerate((5, 6)):
+        lake.publish(version, rows.where(f"page_id <= {last}"))
+    assert judged == [{"c1", "c2"}, {"c2"}]
+    saved = lambda version: sorted(r["page_id"] for r in lake.staged(version).collect())
+    assert (saved(0), saved(1)) == ([3, 5], [3, 6])
